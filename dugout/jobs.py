@@ -15,17 +15,25 @@ from dugout.plans import (
     attendance,
     batting,
     college,
+    curation,
     decades,
     earnings,
     fielding,
+    graph,
     halloffame,
     managers,
+    model,
     people,
     pitching,
+    quality,
+    report,
     standings,
     titles,
 )
+from dugout.session import curated_root, new_run_dir
 from dugout.sources import TableSet
+from dugout.sources.store import CuratedStore
+from dugout.streaming import live_totals
 
 
 def _t(spark: SparkSession, data_dir: str) -> TableSet:
@@ -262,3 +270,73 @@ def hall_of_fame_inductees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ballot_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return halloffame.ballot_vote_share(_t(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the report as a table in a new folder of the shared store and
+    returns that table."""
+    out = f"{new_run_dir(spark, 'data_quality')}/report"
+    quality.data_quality_report(_t(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the orphan rows, with their table names, then returns the counts
+    per checked table computed from the written rows."""
+    out = f"{new_run_dir(spark, 'orphans')}/rows"
+    quality.orphan_rows(_t(spark, data_dir)).write.parquet(out)
+    return quality.orphan_counts(spark.read.parquet(out))
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.teammate_components(_t(spark, data_dir))
+
+
+def distinct_players_per_season_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.distinct_players_per_season_approx(_t(spark, data_dir))
+
+
+def _store(spark: SparkSession, data_dir: str) -> CuratedStore:
+    return CuratedStore(spark, curated_root(spark, data_dir))
+
+
+def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curates the raw tables of ``data_dir`` into its curated store."""
+    return curation.ingest_records(_t(spark, data_dir), _store(spark, data_dir))
+
+
+def _curated(spark: SparkSession, data_dir: str) -> CuratedStore:
+    """The curated store of ``data_dir``, ingested first if nothing is published."""
+    store = _store(spark, data_dir)
+    if not set(curation.RECORD_TABLES) <= store.published_tables():
+        curation.ingest_records(_t(spark, data_dir), store)
+    return store
+
+
+def salary_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the latest delivered salary of each restated key into the curated
+    salaries table; returns the published salaries of the affected seasons."""
+    store = _curated(spark, data_dir)
+    rows = curation.read_with_arrival(spark, f"{data_dir.rstrip('/')}/salaries.parquet",
+                                      "salaries")
+    merged = curation.merge_salary_restatements(rows, store)
+    seasons = merged.select("yearid").distinct()
+    return store.read("salaries").join(seasons, "yearid", "left_semi")
+
+
+def season_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs every season analysis on the curated tables of ``data_dir``."""
+    store = _curated(spark, data_dir)
+    return report.season_report_run(store.tables(), new_run_dir(spark, "season_report"))
+
+
+def live_team_home_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the batting table of ``data_dir`` into running team-season totals."""
+    run = new_run_dir(spark, "live_team_home_runs")
+    return live_totals.live_team_home_runs(
+        spark, data_dir, CuratedStore(spark, f"{run}/store"), f"{run}/checkpoint",
+        file_pattern="batting.parquet")
+
+
+def hall_of_fame_induction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.hall_of_fame_induction_model(_t(spark, data_dir))

@@ -7,8 +7,11 @@ folder of its own, since there every executor shares the machine's disk.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +35,39 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name no earlier run has used, under the shared folder."""
     return f"{shared_dir(spark)}/dugout/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def curated_root(spark: SparkSession, data_dir: str) -> str:
+    """The curated store that belongs to one raw data folder.
+
+    It is named after the folder, so reruns of ingestion publish into the
+    same store (replacing, never adding) and later jobs find it again.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/dugout/curated/{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs whose per-batch code runs in Python (pandas UDFs, stateful stream
+    operators) need the package on every executor.  When it is not installed
+    there, it is zipped on the driver and handed to ``addPyFile``, which
+    distributes it with the application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="dugout-py-"), "dugout.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

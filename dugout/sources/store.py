@@ -1,0 +1,158 @@
+"""Curated tables published season by season through an append-only commit log.
+
+Layout under ``root``::
+
+    {table}/attempt={id}/{season_col}={s}/part-*.parquet   one write of some seasons
+    {table}/attempt={id}/part-*.parquet                    tables without a season
+    _commits/                                              the commit log (Parquet)
+
+A write goes to a fresh attempt folder and becomes visible only when its
+commit rows, one per (table, season), are appended to the log.  A reader takes,
+for every (table, season), the attempt of the latest commit.  So a job stopped
+half way publishes nothing of its unfinished writes, a rerun replaces seasons
+instead of adding to them, and nothing is ever deleted: superseded attempts
+simply stop being read.  The log holds one row per table and season per
+write, so reading it is a small metadata scan.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dugout.sources.schemas import SCHEMAS, SEASON_COLUMN
+from dugout.sources.tables import TableSet, conform
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("season", T.IntegerType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+ALL_SEASONS = -1  # season value of commits of tables that have no season column
+
+
+class CuratedStore:
+    """Curated record tables (and derived tables) under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._latest: dict[tuple[str, int], tuple] | None = None
+
+    # -- commit log -----------------------------------------------------------
+    def _log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _load(self) -> dict[tuple[str, int], tuple]:
+        """Latest commit per (table, season), read once from the log and then
+        kept current by this store's own writes."""
+        if self._latest is None:
+            self._latest = {}
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path())
+                latest = Window.partitionBy("table_name", "season").orderBy(F.col("seq").desc())
+                rows = (log.withColumn("__r", F.row_number().over(latest))
+                           .where(F.col("__r") == 1).drop("__r").collect())
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            for r in rows:
+                self._latest[(r.table_name, r.season)] = tuple(r)
+        return self._latest
+
+    def commits(self) -> DataFrame:
+        """The latest commit per (table, season)."""
+        return self.spark.createDataFrame(list(self._load().values()), _COMMIT_SCHEMA)
+
+    def published_tables(self) -> set[str]:
+        return {t for t, _ in self._load()}
+
+    def _commit(self, rows: list[tuple]) -> None:
+        if rows:
+            (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
+                 .write.mode("append").parquet(self._log_path()))
+            latest = self._load()
+            for r in rows:
+                latest[(r[0], r[1])] = r
+
+    def committed_labels(self, table: str) -> dict[int, str]:
+        """Season -> label of the latest commit of ``table``."""
+        return {season: r[3] for (t, season), r in self._load().items() if t == table}
+
+    # -- writing ----------------------------------------------------------------
+    def write(self, table: str, df: DataFrame, season_col: str | None,
+              label: str = "", seasons: list[int] | None = None) -> list[int]:
+        """Write ``df`` as a new attempt of ``table`` and commit its seasons.
+
+        ``seasons`` lists the seasons the write replaces; by default, the
+        seasons present in ``df``.  A listed season with no rows in ``df`` is
+        published empty.  Returns the seasons committed.
+        """
+        attempt = uuid.uuid4().hex[:16]
+        path = f"{self.root}/{table}/attempt={attempt}"
+        seq = time.time_ns()
+        if season_col is None:
+            df.write.parquet(path)
+            self._commit([(table, ALL_SEASONS, attempt, label, seq)])
+            return [ALL_SEASONS]
+        present = sorted(r[0] for r in df.select(season_col).distinct().collect()
+                         if r[0] is not None)
+        wanted = present if seasons is None else sorted(set(seasons))
+        written = [s for s in present if s in set(wanted)]
+        if written:
+            # Rebalance on the season before the partitioned write: adaptive
+            # execution merges small seasons into few files and splits a large
+            # one over several tasks, so file sizes stay even.
+            (df.where(F.col(season_col).isin(*written)).hint("rebalance", season_col)
+               .write.partitionBy(season_col).parquet(path))
+        # A season listed but without rows is published empty: attempt "".
+        self._commit([(table, s, attempt if s in set(written) else "", label, seq)
+                      for s in wanted])
+        return wanted
+
+    # -- reading ----------------------------------------------------------------
+    def read(self, table: str, schema: T.StructType | None = None,
+             season_col: str | None = None) -> DataFrame:
+        """The published rows of ``table``: per season, the latest committed attempt."""
+        schema = schema or SCHEMAS[table]
+        if season_col is None:
+            season_col = SEASON_COLUMN.get(table) if table in SCHEMAS else _season_of(schema)
+        rows = [r for (t, _), r in self._load().items() if t == table]
+        if not rows:
+            raise KeyError(f"no committed data for {table} under {self.root}")
+        base = f"{self.root}/{table}"
+        paths = []
+        for _, season, attempt, _, _ in sorted(rows, key=lambda r: r[1]):
+            if not attempt:
+                continue
+            if season == ALL_SEASONS:
+                paths.append(f"{base}/attempt={attempt}")
+            else:
+                paths.append(f"{base}/attempt={attempt}/{season_col}={season}")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", base).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def tables(self) -> TableSet:
+        """The published record tables as a :class:`TableSet`."""
+        names = self.published_tables()
+        frames = {n: self.read(n) for n in SCHEMAS if n in names}
+        return TableSet.of(self.spark, {n: conform(n, df) for n, df in frames.items()})
+
+
+def _season_of(schema: T.StructType) -> str | None:
+    names = [f.name for f in schema.fields]
+    for c in ("yearid", "year"):
+        if c in names:
+            return c
+    return None
+
