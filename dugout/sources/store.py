@@ -114,8 +114,11 @@ class CuratedStore:
             (df.where(F.col(season_col).isin(*written)).hint("rebalance", season_col)
                .write.partitionBy(season_col).parquet(path))
         # A season listed but without rows is published empty: attempt "".
-        self._commit([(table, s, attempt if s in set(written) else "", label, seq)
-                      for s in wanted])
+        # A table with no season at all still gets a marker, so it exists.
+        marks = [(table, s, attempt if s in set(written) else "", label, seq) for s in wanted]
+        if table not in self.published_tables():
+            marks.append((table, ALL_SEASONS, "", label, seq))
+        self._commit(marks)
         return wanted
 
     # -- reading ----------------------------------------------------------------
