@@ -60,13 +60,15 @@ def hall_of_fame_induction_model(t: TableSet, holdout_from: int = 1990,
     Columns: playerid, first_ballot, split ('train' or 'holdout'), inducted
     (the label), probability, predicted (probability >= 0.5).
     """
-    x = candidate_features(t)
+    # The features feed several passes (scaling, then every optimizer step),
+    # so they are kept after the first computation instead of re-joined.
+    x = candidate_features(t).persist()
     train = x.where(F.col("first_ballot") < holdout_from)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           maxIter=100),
+                           maxIter=50),
     ])
     model = pipeline.fit(train)
     scored = model.transform(x)

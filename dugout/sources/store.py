@@ -2,13 +2,15 @@
 
 Layout under ``root``::
 
-    {table}/attempt={id}/{season_col}={s}/part-*.parquet   one write of some seasons
-    {table}/attempt={id}/part-*.parquet                    tables without a season
-    _commits/                                              the commit log (Parquet)
+    {table}/attempt={id}/part-*.parquet   one write of some seasons of a table
+    _commits/                             the commit log (Parquet)
 
 A write goes to a fresh attempt folder and becomes visible only when its
 commit rows, one per (table, season), are appended to the log.  A reader takes,
-for every (table, season), the attempt of the latest commit.  So a job stopped
+for every (table, season), the attempt of the latest commit: it scans each
+attempt that still owns a season, filtered to the seasons it owns.  Rows are
+sorted by season within each written file, so Parquet row-group statistics
+let that filter, and any season filter of a job, skip the other seasons.  So a job stopped
 half way publishes nothing of its unfinished writes, a rerun replaces seasons
 instead of adding to them, and nothing is ever deleted: superseded attempts
 simply stop being read.  The log holds one row per table and season per
@@ -19,6 +21,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +50,7 @@ class CuratedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest: dict[tuple[str, int], tuple] | None = None
+        self._pending: list[tuple] | None = None
 
     # -- commit log -----------------------------------------------------------
     def _log_path(self) -> str:
@@ -76,12 +82,35 @@ class CuratedStore:
         return {t for t, _ in self._load()}
 
     def _commit(self, rows: list[tuple]) -> None:
+        if not rows:
+            return
+        if self._pending is not None:
+            self._pending.extend(rows)
+        else:
+            self._append_log(rows)
+        latest = self._load()
+        for r in rows:
+            latest[(r[0], r[1])] = r
+
+    def _append_log(self, rows: list[tuple]) -> None:
+        (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(self._log_path()))
+
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        """Publish every write made inside the block with one commit at its end.
+
+        Nothing of the block becomes visible to other readers unless the whole
+        block finishes; this store's own reads see the writes at once.
+        """
+        self._pending = []
+        try:
+            yield
+            rows = self._pending
+        finally:
+            self._pending = None
         if rows:
-            (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
-                 .write.mode("append").parquet(self._log_path()))
-            latest = self._load()
-            for r in rows:
-                latest[(r[0], r[1])] = r
+            self._append_log(rows)
 
     def committed_labels(self, table: str) -> dict[int, str]:
         """Season -> label of the latest commit of ``table``."""
@@ -103,16 +132,18 @@ class CuratedStore:
             df.write.parquet(path)
             self._commit([(table, ALL_SEASONS, attempt, label, seq)])
             return [ALL_SEASONS]
-        present = sorted(r[0] for r in df.select(season_col).distinct().collect()
-                         if r[0] is not None)
+        rows = df.where(F.col(season_col).isNotNull())
+        if seasons is not None:
+            rows = rows.where(F.col(season_col).isin(*sorted(set(seasons))))
+        # No shuffle: each task sorts its own rows by season before writing,
+        # which keeps every row group to a narrow range of seasons.
+        rows.sortWithinPartitions(season_col).write.parquet(path)
+        # The seasons written are read back from the files: one column of the
+        # output, rather than a second evaluation of the input plan.
+        present = sorted(r[0] for r in self.spark.read.schema(rows.schema).parquet(path)
+                         .select(season_col).distinct().collect())
         wanted = present if seasons is None else sorted(set(seasons))
         written = [s for s in present if s in set(wanted)]
-        if written:
-            # Rebalance on the season before the partitioned write: adaptive
-            # execution merges small seasons into few files and splits a large
-            # one over several tasks, so file sizes stay even.
-            (df.where(F.col(season_col).isin(*written)).hint("rebalance", season_col)
-               .write.partitionBy(season_col).parquet(path))
         # A season listed but without rows is published empty: attempt "".
         # A table with no season at all still gets a marker, so it exists.
         marks = [(table, s, attempt if s in set(written) else "", label, seq) for s in wanted]
@@ -132,18 +163,20 @@ class CuratedStore:
         if not rows:
             raise KeyError(f"no committed data for {table} under {self.root}")
         base = f"{self.root}/{table}"
-        paths = []
-        for _, season, attempt, _, _ in sorted(rows, key=lambda r: r[1]):
-            if not attempt:
-                continue
-            if season == ALL_SEASONS:
-                paths.append(f"{base}/attempt={attempt}")
-            else:
-                paths.append(f"{base}/attempt={attempt}/{season_col}={season}")
-        if not paths:
+        owned: dict[str, list[int]] = {}
+        for _, season, attempt, _, _ in rows:
+            if attempt:
+                owned.setdefault(attempt, []).append(season)
+        names = [f.name for f in schema.fields]
+        scans = []
+        for attempt, seasons in sorted(owned.items()):
+            df = self.spark.read.schema(schema).parquet(f"{base}/attempt={attempt}")
+            if ALL_SEASONS not in seasons:
+                df = df.where(F.col(season_col).isin(*sorted(seasons)))
+            scans.append(df.select(*names))
+        if not scans:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", base).parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return reduce(DataFrame.unionByName, scans)
 
     def tables(self) -> TableSet:
         """The published record tables as a :class:`TableSet`."""
