@@ -11,12 +11,12 @@ from dugout.operators.correlation import grouped_correlation
 from dugout.operators.extremes import rank_within, rows_at_extreme
 from dugout.operators.leaders import leader_conversion, top_and_bottom
 from dugout.operators.membership import covers_all, ever_flagged, not_in
-from dugout.operators.rates import bucketed_rate, category_totals
+from dugout.operators.rates import bucketed_rate, category_totals, success_rate
 from dugout.operators.shares import cooccurrence_shares
 
 __all__ = [
     "bucketed_rate", "category_totals", "change_summary", "cohort_rollup",
     "connected_components", "cooccurrence_shares", "covers_all", "ever_flagged",
     "grouped_correlation", "leader_conversion", "next_period_change", "not_in",
-    "rank_within", "rows_at_extreme", "top_and_bottom",
+    "rank_within", "rows_at_extreme", "success_rate", "top_and_bottom",
 ]

@@ -38,12 +38,14 @@ def connected_components(memberships: DataFrame, node: str, group: str,
         hop = spread.select(F.col("n").alias("label"), F.col("label").alias("hop"))
         jumped = (spread.join(hop, "label", "left")
                         .select("n", F.least(F.col("label"), F.coalesce("hop", "label"))
-                                 .alias("label"))
-                        .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                         .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                                 .alias("label")))
+        # The change flag is computed with the new labels and saved with them,
+        # so testing for the fixed point only scans the checkpoint.
+        step = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
+                      .select("n", "label", (F.col("label") != F.col("old")).alias("moved"))
+                      .checkpoint())
+        labels = step.select("n", "label")
+        if step.where(F.col("moved")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
