@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +64,11 @@ def hall_of_fame_induction_model(t: TableSet, holdout_from: int = 1990,
     # so they are kept after the first computation instead of re-joined.
     x = candidate_features(t).persist()
     train = x.where(F.col("first_ballot") < holdout_from)
+    # The regression standardises features itself, so no separate scaling pass.
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           maxIter=50),
+                           maxIter=50, tol=1e-4, standardization=True),
     ])
     model = pipeline.fit(train)
     scored = model.transform(x)

@@ -45,6 +45,22 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[df[lower[f.name]].alias(f.name) for f in declared.fields])
 
 
+# Stored schema per path, read from the Parquet footers once per process.
+# Record folders are written once and then only read, so a path keeps its
+# schema; passing it to the reader spares every later job the inference.
+_STORED: dict[str, T.StructType] = {}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with the schema its files declare."""
+    stored = _STORED.get(path)
+    if stored is None:
+        df = spark.read.parquet(path)
+        _STORED[path] = df.schema
+        return df
+    return spark.read.schema(stored).parquet(path)
+
+
 class TableSet:
     """The record tables of one data folder, or of given DataFrames.
 
@@ -74,7 +90,7 @@ class TableSet:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
-            self._frames[name] = conform(name, self.spark.read.parquet(self.path(name)))
+            self._frames[name] = conform(name, read_stored(self.spark, self.path(name)))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
