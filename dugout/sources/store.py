@@ -178,6 +178,30 @@ class CuratedStore:
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, scans)
 
+    def attempts(self, table: str) -> int:
+        """How many attempts the published rows of ``table`` are spread over."""
+        return len({r[2] for (t, _), r in self._load().items() if t == table and r[2]})
+
+    def compact(self, table: str, schema: T.StructType | None = None,
+                season_col: str | None = None, label: str = "compact") -> None:
+        """Republish the current rows of ``table`` as one attempt.
+
+        After many single-season appends or upserts a table is read as the
+        union of many attempts; compacting makes it one scan again.  Seasons
+        published empty stay empty, and the superseded attempts are left in
+        place unread.
+        """
+        schema = schema or SCHEMAS[table]
+        if season_col is None:
+            season_col = SEASON_COLUMN.get(table) if table in SCHEMAS else _season_of(schema)
+        seasons = sorted(s for (t, s), r in self._load().items()
+                         if t == table and s != ALL_SEASONS)
+        current = self.read(table, schema, season_col)
+        if season_col is None or not seasons:
+            self.write(table, current, None, label)
+        else:
+            self.write(table, current, season_col, label, seasons=seasons)
+
     def tables(self) -> TableSet:
         """The published record tables as a :class:`TableSet`."""
         names = self.published_tables()

@@ -36,6 +36,8 @@ _STATE = T.StructType([
 ])
 _UPDATES = T.StructType(TOTALS.fields + [T.StructField("batch_id", T.IntegerType())])
 TABLE = "live_team_home_runs"
+# Published batches are merged into one attempt once there are more than this.
+COMPACT_AFTER = 32
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -91,6 +93,8 @@ def live_team_home_runs(spark: SparkSession, source_dir: str, store: CuratedStor
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True).start())
     query.awaitTermination()
+    if store.attempts(TABLE) > COMPACT_AFTER:
+        store.compact(TABLE, _UPDATES, "batch_id")
     return current_totals(store)
 
 
