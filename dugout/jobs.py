@@ -112,6 +112,14 @@ def putouts_by_position_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return fielding.putouts_by_position_group(_t(spark, data_dir))
 
 
+def putouts_by_position_group_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fielding.putouts_by_position_group_by_season(_t(spark, data_dir))
+
+
+def champion_payroll_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.champion_payroll_rank(_t(spark, data_dir))
+
+
 def primary_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return fielding.primary_position(_t(spark, data_dir))
 

@@ -38,11 +38,13 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "state_college_earnings": earnings.state_college_earnings,
     "team_payroll_by_season": earnings.team_payroll_by_season,
     "payroll_rank_within_season": earnings.payroll_rank_within_season,
+    "champion_payroll_rank": earnings.champion_payroll_rank,
     "salary_percentiles_by_season": earnings.salary_percentiles_by_season,
     "salary_outliers": earnings.salary_outliers,
     "debut_cohort_earnings": earnings.debut_cohort_earnings,
     "college_players_by_state": college.college_players_by_state,
     "putouts_by_position_group": fielding.putouts_by_position_group,
+    "putouts_by_position_group_by_season": fielding.putouts_by_position_group_by_season,
     "primary_position": fielding.primary_position,
     "fielding_percentage_by_position": fielding.fielding_percentage_by_position,
     "utility_players": fielding.utility_players,
