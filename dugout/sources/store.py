@@ -19,11 +19,13 @@ write, so reading it is a small metadata scan.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ _COMMIT_SCHEMA = T.StructType([
 ALL_SEASONS = -1  # season value of commits of tables that have no season column
 
 
+class Written(NamedTuple):
+    """What one write published: the seasons it committed and its row count."""
+
+    seasons: list[int]
+    rows: int | None
+
+
 class CuratedStore:
     """Curated record tables (and derived tables) under one root folder."""
 
@@ -51,6 +60,8 @@ class CuratedStore:
         self.root = root.rstrip("/")
         self._latest: dict[tuple[str, int], tuple] | None = None
         self._pending: list[tuple] | None = None
+        # Writes of different tables may run from several threads at once.
+        self._lock = threading.RLock()
 
     # -- commit log -----------------------------------------------------------
     def _log_path(self) -> str:
@@ -59,38 +70,44 @@ class CuratedStore:
     def _load(self) -> dict[tuple[str, int], tuple]:
         """Latest commit per (table, season), read once from the log and then
         kept current by this store's own writes."""
-        if self._latest is None:
-            self._latest = {}
-            try:
-                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path())
-                latest = Window.partitionBy("table_name", "season").orderBy(F.col("seq").desc())
-                rows = (log.withColumn("__r", F.row_number().over(latest))
-                           .where(F.col("__r") == 1).drop("__r").collect())
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                rows = []
-            for r in rows:
-                self._latest[(r.table_name, r.season)] = tuple(r)
-        return self._latest
+        with self._lock:
+            if self._latest is None:
+                self._latest = self._read_log()
+            return self._latest
+
+    def _read_log(self) -> dict[tuple[str, int], tuple]:
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path())
+            newest = Window.partitionBy("table_name", "season").orderBy(F.col("seq").desc())
+            rows = (log.withColumn("__r", F.row_number().over(newest))
+                       .where(F.col("__r") == 1).drop("__r").collect())
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            rows = []
+        return {(r.table_name, r.season): tuple(r) for r in rows}
 
     def commits(self) -> DataFrame:
         """The latest commit per (table, season)."""
-        return self.spark.createDataFrame(list(self._load().values()), _COMMIT_SCHEMA)
+        with self._lock:
+            rows = list(self._load().values())
+        return self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
 
     def published_tables(self) -> set[str]:
-        return {t for t, _ in self._load()}
+        with self._lock:
+            return {t for t, _ in self._load()}
 
     def _commit(self, rows: list[tuple]) -> None:
         if not rows:
             return
-        if self._pending is not None:
-            self._pending.extend(rows)
-        else:
-            self._append_log(rows)
-        latest = self._load()
-        for r in rows:
-            latest[(r[0], r[1])] = r
+        with self._lock:
+            if self._pending is not None:
+                self._pending.extend(rows)
+            else:
+                self._append_log(rows)
+            latest = self._load()
+            for r in rows:
+                latest[(r[0], r[1])] = r
 
     def _append_log(self, rows: list[tuple]) -> None:
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
@@ -114,16 +131,24 @@ class CuratedStore:
 
     def committed_labels(self, table: str) -> dict[int, str]:
         """Season -> label of the latest commit of ``table``."""
-        return {season: r[3] for (t, season), r in self._load().items() if t == table}
+        with self._lock:
+            return {season: r[3] for (t, season), r in self._load().items() if t == table}
 
     # -- writing ----------------------------------------------------------------
     def write(self, table: str, df: DataFrame, season_col: str | None,
-              label: str = "", seasons: list[int] | None = None) -> list[int]:
+              label: str = "", seasons: list[int] | None = None,
+              count: bool = True) -> Written:
         """Write ``df`` as a new attempt of ``table`` and commit its seasons.
 
         ``seasons`` lists the seasons the write replaces; by default, the
         seasons present in ``df``.  A listed season with no rows in ``df`` is
-        published empty.  Returns the seasons committed.
+        published empty.  Returns the seasons committed and the rows written
+        (``None`` for a table without seasons written with ``count=False``).
+
+        The row count and the seasons present are read back from the written
+        files in one small job (footers and the season column only), rather
+        than by evaluating ``df`` a second time.  The season set is bounded
+        by the number of seasons, never by the rows.
         """
         attempt = uuid.uuid4().hex[:16]
         path = f"{self.root}/{table}/attempt={attempt}"
@@ -131,26 +156,27 @@ class CuratedStore:
         if season_col is None:
             df.write.parquet(path)
             self._commit([(table, ALL_SEASONS, attempt, label, seq)])
-            return [ALL_SEASONS]
+            return Written([ALL_SEASONS], self.spark.read.parquet(path).count() if count else None)
         rows = df.where(F.col(season_col).isNotNull())
         if seasons is not None:
             rows = rows.where(F.col(season_col).isin(*sorted(set(seasons))))
         # No shuffle: each task sorts its own rows by season before writing,
         # which keeps every row group to a narrow range of seasons.
         rows.sortWithinPartitions(season_col).write.parquet(path)
-        # The seasons written are read back from the files: one column of the
-        # output, rather than a second evaluation of the input plan.
-        present = sorted(r[0] for r in self.spark.read.schema(rows.schema).parquet(path)
-                         .select(season_col).distinct().collect())
+        back = (self.spark.read.schema(rows.schema).parquet(path)
+                    .agg(F.count(F.lit(1)).alias("rows"),
+                         F.collect_set(season_col).alias("seasons")).first())
+        present = sorted(back["seasons"])
         wanted = present if seasons is None else sorted(set(seasons))
-        written = [s for s in present if s in set(wanted)]
+        written = set(present) & set(wanted)
         # A season listed but without rows is published empty: attempt "".
         # A table with no season at all still gets a marker, so it exists.
-        marks = [(table, s, attempt if s in set(written) else "", label, seq) for s in wanted]
-        if table not in self.published_tables():
-            marks.append((table, ALL_SEASONS, "", label, seq))
-        self._commit(marks)
-        return wanted
+        marks = [(table, s, attempt if s in written else "", label, seq) for s in wanted]
+        with self._lock:
+            if table not in self.published_tables():
+                marks.append((table, ALL_SEASONS, "", label, seq))
+            self._commit(marks)
+        return Written(wanted, int(back["rows"]))
 
     # -- reading ----------------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None,
@@ -159,7 +185,8 @@ class CuratedStore:
         schema = schema or SCHEMAS[table]
         if season_col is None:
             season_col = SEASON_COLUMN.get(table) if table in SCHEMAS else _season_of(schema)
-        rows = [r for (t, _), r in self._load().items() if t == table]
+        with self._lock:
+            rows = [r for (t, _), r in self._load().items() if t == table]
         if not rows:
             raise KeyError(f"no committed data for {table} under {self.root}")
         base = f"{self.root}/{table}"
