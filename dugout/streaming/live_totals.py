@@ -1,27 +1,25 @@
 """Running home-run and player totals per team-season while batting rows stream in.
 
-The stream reads batting files as they land.  Per (season, team) a stateful
-operator keeps the home-run sum, the number of rows received and the set of
-players seen; the set is bounded by one team-season's roster, so the state
-of a key stays small however many rows arrive.  Each micro-batch writes the
-totals it changed to the curated store, committed under its batch id, so a
-batch that is run again after a failure replaces its own output.  Progress
-(files read, state) lives in the checkpoint folder: a restart resumes from
-the last finished batch and never reads a file twice.  The current totals
-are, per key, the row of the latest batch that changed it.
+The stream reads batting files as they land and keeps, in Spark's state
+store, running totals per (season, team, player): home runs and rows
+received.  The state of a key is a few numbers however many rows arrive,
+and keys are spread over the state store's partitions, so a team-season
+with a huge share of the rows is still split by player; no roster is ever
+held in one place.  The aggregation runs in the JVM with map-side partial
+sums.  Each micro-batch writes the player totals it changed to the curated
+store, committed under its batch id, so a batch that is run again after a
+failure replaces its own output.  Progress (files read, state) lives in the
+checkpoint folder: a restart resumes from the last finished batch and never
+reads a file twice.  Team-season totals are, per player, the row of the
+latest batch that changed it, summed per team-season.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dugout.session import ship_package
 from dugout.sources import SCHEMAS
 from dugout.sources.store import CuratedStore
 
@@ -30,41 +28,30 @@ TOTALS = T.StructType([
     T.StructField("hr", T.LongType()), T.StructField("stints", T.LongType()),
     T.StructField("players", T.LongType()),
 ])
-_STATE = T.StructType([
-    T.StructField("hr", T.LongType()), T.StructField("seen_hr", T.BooleanType()),
-    T.StructField("stints", T.LongType()), T.StructField("players", T.ArrayType(T.StringType())),
+_UPDATES = T.StructType([
+    T.StructField("yearid", T.IntegerType()), T.StructField("teamid", T.StringType()),
+    T.StructField("playerid", T.StringType()), T.StructField("hr", T.LongType()),
+    T.StructField("stints", T.LongType()), T.StructField("batch_id", T.IntegerType()),
 ])
-_UPDATES = T.StructType(TOTALS.fields + [T.StructField("batch_id", T.IntegerType())])
-TABLE = "live_team_home_runs"
+TABLE = "live_player_home_runs"
 # Published batches are merged into one attempt once there are more than this.
 COMPACT_AFTER = 32
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        hr, seen_hr, stints, players = state.get
-        players = set(players)
-    else:
-        hr, seen_hr, stints, players = 0, False, 0, set()
-    for pdf in batches:
-        stints += len(pdf)
-        known = pdf["hr"].dropna()
-        if len(known):
-            hr += int(known.sum())
-            seen_hr = True
-        players.update(pdf["playerid"].dropna().tolist())
-    state.update((hr, seen_hr, stints, sorted(players)))
-    yield pd.DataFrame({"yearid": [key[0]], "teamid": [key[1]],
-                        "hr": [hr if seen_hr else None], "stints": [stints],
-                        "players": [len(players)]})
-
-
 def current_totals(store: CuratedStore) -> DataFrame:
-    """The latest totals per team-season among the committed batches."""
+    """Team-season totals from the latest committed row of every player key.
+
+    Both steps are aggregates with map-side partial results, so a key that
+    changed in many batches, or a team-season with many players, is combined
+    in pieces rather than gathered into one task.
+    """
     updates = store.read(TABLE, _UPDATES, season_col="batch_id")
-    latest = Window.partitionBy("yearid", "teamid").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("__r", F.row_number().over(latest))
-                   .where(F.col("__r") == 1).select(*[f.name for f in TOTALS.fields]))
+    latest = (updates.groupBy("yearid", "teamid", "playerid")
+                     .agg(F.max_by(F.struct("hr", "stints"), F.col("batch_id")).alias("t")))
+    return latest.groupBy("yearid", "teamid").agg(
+        F.sum("t.hr").alias("hr"),
+        F.sum("t.stints").cast("bigint").alias("stints"),
+        F.count("playerid").alias("players"))
 
 
 def live_team_home_runs(spark: SparkSession, source_dir: str, store: CuratedStore,
@@ -76,22 +63,21 @@ def live_team_home_runs(spark: SparkSession, source_dir: str, store: CuratedStor
     (available-now trigger); run it again later to pick up new files from
     where it stopped.
     """
-    ship_package(spark)
     rows = (spark.readStream.schema(SCHEMAS["batting"])
                  .option("pathGlobFilter", file_pattern)
                  .option("maxFilesPerTrigger", files_per_batch)
                  .parquet(source_dir)
                  .select("yearid", "teamid", "playerid", "hr"))
-    totals = rows.groupBy("yearid", "teamid").applyInPandasWithState(
-        _update, TOTALS, _STATE, "update", GroupStateTimeout.NoTimeout)
+    per_player = rows.groupBy("yearid", "teamid", "playerid").agg(
+        F.sum("hr").alias("hr"), F.count(F.lit(1)).alias("stints"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(TABLE, batch.withColumn("batch_id", F.lit(int(batch_id))), "batch_id",
                     label=f"batch-{batch_id}", seasons=[int(batch_id)])
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(publish)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
+    query = (per_player.writeStream.outputMode("update").foreachBatch(publish)
+                       .option("checkpointLocation", checkpoint)
+                       .trigger(availableNow=True).start())
     query.awaitTermination()
     if store.attempts(TABLE) > COMPACT_AFTER:
         store.compact(TABLE, _UPDATES, "batch_id")
