@@ -4,6 +4,7 @@ result written as its own table."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -98,18 +99,24 @@ REPORT_INDEX = T.StructType([
 
 
 def season_report_run(tables: TableSet, out_dir: str,
-                      analyses: dict[str, Callable[[TableSet], DataFrame]] | None = None
-                      ) -> DataFrame:
+                      analyses: dict[str, Callable[[TableSet], DataFrame]] | None = None,
+                      parallel: int = 4) -> DataFrame:
     """Run each analysis on ``tables`` and write its result to ``{out_dir}/{name}``.
 
     Each analysis is its own Spark job over the curated tables; results that
-    must be ordered are written in order.  Returns an index of the written
-    tables (analysis, path).
+    must be ordered are written in order.  Up to ``parallel`` analyses run at
+    once, so the many small ones share the cluster instead of queueing behind
+    each other.  Returns an index of the written tables (analysis, path), in
+    the order of ``analyses``.
     """
     chosen = analyses or ANALYSES
-    index = []
-    for name, analysis in chosen.items():
+
+    def one(item: tuple[str, Callable[[TableSet], DataFrame]]) -> tuple[str, str]:
+        name, analysis = item
         path = f"{out_dir}/{name}"
         analysis(tables).write.parquet(path)
-        index.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        index = list(pool.map(one, chosen.items()))
     return tables.spark.createDataFrame(index, REPORT_INDEX)

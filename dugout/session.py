@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -48,19 +49,25 @@ def curated_root(spark: SparkSession, data_dir: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
-    Jobs whose per-batch code runs in Python (pandas UDFs, stateful stream
-    operators) need the package on every executor.  When it is not installed
+    Jobs whose per-batch code runs in Python (pandas UDFs) need the package
+    on every executor.  When it is not installed
     there, it is zipped on the driver and handed to ``addPyFile``, which
     distributes it with the application.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if sc.applicationId not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(sc.applicationId)
+
+
+def _ship(sc) -> None:
     package = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="dugout-py-"), "dugout.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
@@ -70,4 +77,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
