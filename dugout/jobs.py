@@ -291,9 +291,10 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the orphan rows, with their table names, then returns the counts
     per checked table computed from the written rows."""
+    t = _t(spark, data_dir)
     out = f"{new_run_dir(spark, 'orphans')}/rows"
-    quality.orphan_rows(_t(spark, data_dir)).write.parquet(out)
-    return quality.orphan_counts(spark.read.parquet(out))
+    quality.orphan_rows(t).write.parquet(out)
+    return quality.orphan_counts(spark.read.parquet(out), quality.checked_table_rows(t))
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
