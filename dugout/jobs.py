@@ -120,6 +120,10 @@ def champion_payroll_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.champion_payroll_rank(_t(spark, data_dir))
 
 
+def salary_growth_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.salary_growth_by_season(_t(spark, data_dir))
+
+
 def primary_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return fielding.primary_position(_t(spark, data_dir))
 
@@ -276,6 +280,10 @@ def hall_of_fame_inductees(spark: SparkSession, data_dir: str) -> DataFrame:
     return halloffame.hall_of_fame_inductees(_t(spark, data_dir))
 
 
+def induction_wait_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return halloffame.induction_wait_by_decade(_t(spark, data_dir))
+
+
 def ballot_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return halloffame.ballot_vote_share(_t(spark, data_dir))
 

@@ -40,6 +40,7 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "team_payroll_by_season": earnings.team_payroll_by_season,
     "payroll_rank_within_season": earnings.payroll_rank_within_season,
     "champion_payroll_rank": earnings.champion_payroll_rank,
+    "salary_growth_by_season": earnings.salary_growth_by_season,
     "salary_percentiles_by_season": earnings.salary_percentiles_by_season,
     "salary_outliers": earnings.salary_outliers,
     "debut_cohort_earnings": earnings.debut_cohort_earnings,
@@ -86,6 +87,7 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "roster_sizes": standings.roster_sizes,
     "hall_of_fame_inductees": halloffame.hall_of_fame_inductees,
     "ballot_vote_share": halloffame.ballot_vote_share,
+    "induction_wait_by_decade": halloffame.induction_wait_by_decade,
     "data_quality_report": quality.data_quality_report,
     "orphan_reference_check": quality.orphan_reference_check,
     "teammate_components": graph.teammate_components,
