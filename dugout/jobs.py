@@ -120,6 +120,10 @@ def champion_payroll_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.champion_payroll_rank(_t(spark, data_dir))
 
 
+def cost_per_win_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.cost_per_win_by_season(_t(spark, data_dir))
+
+
 def salary_growth_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.salary_growth_by_season(_t(spark, data_dir))
 

@@ -41,6 +41,7 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "payroll_rank_within_season": earnings.payroll_rank_within_season,
     "champion_payroll_rank": earnings.champion_payroll_rank,
     "salary_growth_by_season": earnings.salary_growth_by_season,
+    "cost_per_win_by_season": earnings.cost_per_win_by_season,
     "salary_percentiles_by_season": earnings.salary_percentiles_by_season,
     "salary_outliers": earnings.salary_outliers,
     "debut_cohort_earnings": earnings.debut_cohort_earnings,
