@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import math
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from dugout.operators import connected_components, not_in, rank_within, rows_at_extreme
+from dugout.operators import (
+    bucketed_rate,
+    category_totals,
+    change_summary,
+    cohort_rollup,
+    connected_components,
+    cooccurrence_shares,
+    covers_all,
+    ever_flagged,
+    grouped_correlation,
+    leader_conversion,
+    next_period_change,
+    not_in,
+    rank_within,
+    rows_at_extreme,
+    success_rate,
+    top_and_bottom,
+)
 
 
 def _components_brute(edges):
@@ -67,3 +87,202 @@ def test_rank_within_keeps_ties_at_the_cut(spark):
                                 ("t", "e", 1)], "g string, id string, v int")
     out = sorted((r.id, r["rank"]) for r in rank_within(df, ["g"], [F.col("v").desc()], 2).collect())
     assert out == [("a", 1), ("b", 2), ("c", 2), ("e", 1)]
+
+
+def _maybe(rng, value, share=0.15):
+    return None if rng.random() < share else value
+
+
+def _half_up(num, den, places):
+    q = Decimal(num) / Decimal(den)
+    return q.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+
+def test_covers_all_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(f"m{rng.randrange(15)}", _maybe(rng, rng.choice(["AL", "NL", "FL"])))
+            for _ in range(80)]
+    df = spark.createDataFrame(rows, "who string, lg string")
+    got = sorted(r.who for r in covers_all(df, ["who"], "lg", ["NL", "AL", "AL"]).collect())
+    seen = {}
+    for who, lg in rows:
+        seen.setdefault(who, set()).add(lg)
+    assert got == sorted(w for w, lgs in seen.items() if {"AL", "NL"} <= lgs)
+
+
+def test_ever_flagged_matches_brute_force(spark):
+    rng = random.Random(12)
+    rows = [(_maybe(rng, f"t{rng.randrange(12)}", 0.1), rng.randrange(100)) for _ in range(70)]
+    df = spark.createDataFrame(rows, "team string, v int")
+    flag = F.col("v") >= 90
+    flagged = {t for t, v in rows if v >= 90}
+    got = sorted((r.team or "", r.v) for r in ever_flagged(df, "team", flag).collect())
+    assert got == sorted((t or "", v) for t, v in rows if t is not None and t in flagged)
+    never = sorted((r.team or "", r.v) for r in ever_flagged(df, "team", flag, negate=True).collect())
+    if None in flagged:
+        assert never == []
+    else:
+        assert never == sorted((t, v) for t, v in rows if t is not None and t not in flagged)
+
+
+def test_category_totals_match_brute_force(spark):
+    rng = random.Random(13)
+    codes = ["OF", "SS", "1B", "2B", "3B", "P", "C", None]
+    rows = [(rng.choice([1999, 2000]), rng.choice(codes), _maybe(rng, rng.randrange(50)))
+            for _ in range(120)]
+    df = spark.createDataFrame(rows, "y int, pos string, po int")
+    mapping = {"Outfield": ["OF"], "Infield": ["SS", "1B", "2B", "3B"]}
+    got = {(r.y, r.label): r.total
+           for r in category_totals(df, "pos", mapping, "Battery", "po", by=["y"]).collect()}
+    want = {}
+    for y, pos, po in rows:
+        label = next((k for k, v in mapping.items() if pos in v), "Battery")
+        key = (y, label)
+        want.setdefault(key, None)
+        if po is not None:
+            want[key] = (want[key] or 0) + po
+    assert got == want
+
+
+def test_bucketed_rate_matches_brute_force(spark):
+    rng = random.Random(14)
+    rows = [(rng.randrange(1900, 2020), _maybe(rng, rng.randrange(200)), rng.randrange(0, 3))
+            for _ in range(150)]
+    df = spark.createDataFrame(rows, "yr int, so int, g int")
+    got = {r.decade: (r.n, r.d, r.rate)
+           for r in bucketed_rate(df, "yr", 10, "so", "g", "decade", "n", "d", "rate").collect()}
+    want = {}
+    for yr, so, g in rows:
+        n, d = want.get(yr // 10 * 10, (None, None))
+        want[yr // 10 * 10] = (n if so is None else (n or 0) + so, (d or 0) + g)
+    want = {k: (n, d, None if n is None or d == 0 else _half_up(n, d, 2))
+            for k, (n, d) in want.items()}
+    assert got == want
+
+
+def test_success_rate_matches_brute_force(spark):
+    rng = random.Random(15)
+    rows = [(i, _maybe(rng, rng.randrange(30)), _maybe(rng, rng.randrange(10)))
+            for i in range(60)] + [(99, 0, 0)]
+    df = spark.createDataFrame(rows, "id int, sb int, cs int")
+    got = {r.id: r.pct for r in success_rate(df, "sb", "cs", "pct", min_attempts=5,
+                                             scale=100).collect()}
+    want = {i: _half_up(100 * sb, sb + cs, 2) for i, sb, cs in rows
+            if sb is not None and cs is not None and sb + cs >= 5}
+    assert got == want
+    everyone = {r.id: r.pct for r in success_rate(df, "sb", "cs", "pct").collect()}
+    assert everyone[99] is None and len(everyone) == len(rows)
+
+
+def test_cohort_rollup_matches_brute_force(spark):
+    rng = random.Random(16)
+    members = [(f"p{rng.randrange(20)}", rng.choice(["A", "B"])) for _ in range(25)]
+    facts = [(f"p{rng.randrange(25)}", rng.randrange(1000)) for _ in range(60)]
+    m = spark.createDataFrame(members, "pid string, school string")
+    f = spark.createDataFrame(facts, "pid string, amt int")
+    got = {r.school: (r.total, r.n)
+           for r in cohort_rollup(m, f, "pid", ["school"], "amt", count="n").collect()}
+    want = {}
+    for pid, school in members:
+        for fp, amt in facts:
+            if fp == pid:
+                total, who = want.get(school, (0, set()))
+                want[school] = (total + amt, who | {pid})
+    assert got == {k: (t, len(w)) for k, (t, w) in want.items()}
+
+
+def test_grouped_correlation_matches_brute_force(spark):
+    rng = random.Random(17)
+    rows = [(rng.randrange(4), _maybe(rng, float(rng.randrange(50))),
+             _maybe(rng, float(rng.randrange(50)))) for _ in range(80)]
+    rows += [(9, 1.0, 2.0), (9, 1.0, 3.0)]  # zero variance in x
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+    got = {r.g: r.corr for r in grouped_correlation(df, "x", "y", by=["g"]).collect()}
+    for g, c in got.items():
+        pairs = [(x, y) for gg, x, y in rows if gg == g and x is not None and y is not None]
+        n = len(pairs)
+        mx, my = sum(p[0] for p in pairs) / n, sum(p[1] for p in pairs) / n
+        sxy = sum((x - mx) * (y - my) for x, y in pairs)
+        sxx = sum((x - mx) ** 2 for x, _ in pairs)
+        syy = sum((y - my) ** 2 for _, y in pairs)
+        if n < 2 or sxx == 0 or syy == 0:
+            assert c is None
+        else:
+            assert c == pytest.approx(sxy / math.sqrt(sxx * syy), rel=1e-9)
+
+
+def _measures(rng):
+    return [(f"t{rng.randrange(4)}", rng.randrange(2000, 2008), _maybe(rng, rng.randrange(1, 100)))
+            for _ in range(40)]
+
+
+def test_next_period_change_and_summary_match_brute_force(spark):
+    rng = random.Random(18)
+    measures = _measures(rng)
+    events = sorted({(t, y) for t, y, _ in measures[:15]})
+    m = spark.createDataFrame(measures, "team string, yr int, att int")
+    e = spark.createDataFrame(events, "team string, yr int")
+    pairs = {}
+    for t, y in events:
+        now = [v for tt, yy, v in measures if tt == t and yy == y]
+        later = [v for tt, yy, v in measures if tt == t and yy == y + 1]
+        pairs[(t, y)] = [(a, b) for a in now for b in later]
+    got = {(r.team, r.yr): (r.now, r.later)
+           for r in next_period_change(e, m, "team", "yr", "att").collect()}
+
+    def total(vals):
+        vals = [v for v in vals if v is not None]
+        return sum(vals) if vals else None
+    assert got == {k: (total(a for a, _ in p), total(b for _, b in p))
+                   for k, p in pairs.items() if p}
+    diffs = [b - a for p in pairs.values() for a, b in p
+             if a is not None and b is not None and a > 0 and b > 0]
+    s = change_summary(e, m, "team", "yr", "att").first()
+    if diffs:
+        mean = sum(diffs) / len(diffs)
+        assert s["mean"] == pytest.approx(mean)
+        assert s["stddev"] == pytest.approx(math.sqrt(sum((d - mean) ** 2 for d in diffs)
+                                                      / len(diffs)))
+        assert (s["max"], s["min"]) == (max(diffs), min(diffs))
+    else:
+        assert s["mean"] is None
+
+
+def test_leader_conversion_matches_brute_force(spark):
+    rng = random.Random(19)
+    rows = [(rng.randrange(1990, 1996), f"t{rng.randrange(5)}", _maybe(rng, rng.randrange(90, 95)),
+             rng.random() < 0.2) for _ in range(40)]
+    df = spark.createDataFrame(rows, "yr int, team string, w int, won boolean")
+    got = leader_conversion(df, "yr", "team", "w", F.col("won")).first()
+    hits, periods = 0, set()
+    for yr in {r[0] for r in rows}:
+        scores = [w for y, _, w, _ in rows if y == yr and w is not None]
+        if not scores:
+            continue
+        periods.add(yr)
+        leaders = [t for y, t, w, _ in rows if y == yr and w == max(scores)]
+        winners = [t for y, t, _, won in rows if y == yr and won]
+        hits += sum(1 for a in leaders for b in winners if a == b)
+    assert (got.hits, got.periods) == (hits, len(periods))
+
+
+def test_top_and_bottom_matches_sorted_lists(spark):
+    rng = random.Random(20)
+    rows = [(f"p{i:02d}", _maybe(rng, rng.randrange(10))) for i in range(30)]
+    df = spark.createDataFrame(rows, "id string, v int")
+    out = top_and_bottom(df, "v", 4, ["id"]).collect()
+    top = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))[:4]
+    bottom = sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[0]))[:4]
+    assert sorted((r.id, r.category) for r in out) == sorted(
+        [(i, "top") for i, _ in top] + [(i, "bottom") for i, _ in bottom])
+
+
+def test_cooccurrence_shares_match_brute_force(spark):
+    rng = random.Random(21)
+    rows = [(_maybe(rng, rng.random() < 0.3), _maybe(rng, rng.random() < 0.5)) for _ in range(50)]
+    df = spark.createDataFrame(rows, "a boolean, b boolean")
+    got = cooccurrence_shares(df, {"pa": "a", "pb": "b", "pab": "a&b"}).first()
+    n = len(rows)
+    assert got.pa == pytest.approx(sum(1 for a, _ in rows if a) / n)
+    assert got.pb == pytest.approx(sum(1 for _, b in rows if b) / n)
+    assert got.pab == pytest.approx(sum(1 for a, b in rows if a and b) / n)
