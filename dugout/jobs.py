@@ -152,6 +152,10 @@ def walk_rate_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return decades.walk_rate_by_decade(_t(spark, data_dir))
 
 
+def complete_game_rate_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decades.complete_game_rate_by_decade(_t(spark, data_dir))
+
+
 def franchise_decade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return decades.franchise_decade_records(_t(spark, data_dir))
 

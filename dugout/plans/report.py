@@ -54,6 +54,7 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "strikeouts_per_game_by_decade": decades.strikeouts_per_game_by_decade,
     "home_runs_per_game_by_decade": decades.home_runs_per_game_by_decade,
     "walk_rate_by_decade": decades.walk_rate_by_decade,
+    "complete_game_rate_by_decade": decades.complete_game_rate_by_decade,
     "franchise_decade_records": decades.franchise_decade_records,
     "steal_success_percent": batting.steal_success_percent,
     "steal_success_ratio": batting.steal_success_ratio,
