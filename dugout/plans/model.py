@@ -60,8 +60,9 @@ def hall_of_fame_induction_model(t: TableSet, holdout_from: int = 1990,
     Columns: playerid, first_ballot, split ('train' or 'holdout'), inducted
     (the label), probability, predicted (probability >= 0.5).
     """
-    # The features feed several passes (scaling, then every optimizer step),
-    # so they are kept after the first computation instead of re-joined.
+    # Every optimizer step passes over the training features, so they are kept
+    # after the first computation instead of re-joined; the copy is released
+    # once the model is trained (scoring recomputes the features once).
     x = candidate_features(t).persist()
     train = x.where(F.col("first_ballot") < holdout_from)
     # The regression standardises features itself, so no separate scaling pass.
@@ -70,7 +71,10 @@ def hall_of_fame_induction_model(t: TableSet, holdout_from: int = 1990,
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            maxIter=50, tol=1e-4, standardization=True),
     ])
-    model = pipeline.fit(train)
+    try:
+        model = pipeline.fit(train)
+    finally:
+        x.unpersist()
     scored = model.transform(x)
     prob = vector_to_array("probability")[1]
     return scored.select(
