@@ -350,9 +350,15 @@ def salary_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs every season analysis on the curated tables of ``data_dir``."""
+    """Runs every season analysis on the curated tables of ``data_dir``.
+
+    The report lives beside the curated store and is labelled with the
+    store's fingerprint, so a rerun after a stop finishes only the analyses
+    left, and a rerun after the store changed recomputes them all.
+    """
     store = _curated(spark, data_dir)
-    return report.season_report_run(store.tables(), new_run_dir(spark, "season_report"))
+    return report.season_report_run(store.tables(), f"{store.root}-report",
+                                    label=store.fingerprint())
 
 
 def live_team_home_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from dugout.plans import (
     titles,
 )
 from dugout.sources import TableSet
+from dugout.sources.store import ALL_SEASONS, CuratedStore
 
 # The analyses of the report, by the name of the table each one writes.
 ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
@@ -104,22 +105,29 @@ REPORT_INDEX = T.StructType([
 
 def season_report_run(tables: TableSet, out_dir: str,
                       analyses: dict[str, Callable[[TableSet], DataFrame]] | None = None,
-                      parallel: int = 4) -> DataFrame:
-    """Run each analysis on ``tables`` and write its result to ``{out_dir}/{name}``.
+                      parallel: int = 4, label: str = "report") -> DataFrame:
+    """Run each analysis on ``tables`` and publish its result as its own table
+    under ``out_dir``.
 
-    Each analysis is its own Spark job over the curated tables; results that
+    Results are published through a :class:`CuratedStore`, each analysis
+    committed as soon as it is written and tagged with ``label``.  A rerun
+    with the same ``label`` (give one that identifies the input, such as the
+    input store's fingerprint) skips the analyses already published, so a
+    report stopped part way resumes with the ones left; a new label
+    republishes everything.  Each analysis is its own Spark job; results that
     must be ordered are written in order.  Up to ``parallel`` analyses run at
     once, so the many small ones share the cluster instead of queueing behind
-    each other.  Returns an index of the written tables (analysis, path), in
-    the order of ``analyses``.
+    each other.  Returns an index of the published tables (analysis, path),
+    in the order of ``analyses``.
     """
     chosen = analyses or ANALYSES
+    store = CuratedStore(tables.spark, out_dir)
 
     def one(item: tuple[str, Callable[[TableSet], DataFrame]]) -> tuple[str, str]:
         name, analysis = item
-        path = f"{out_dir}/{name}"
-        analysis(tables).write.parquet(path)
-        return name, path
+        if store.committed_labels(name).get(ALL_SEASONS) != label:
+            store.write(name, analysis(tables), None, label, count=False)
+        return name, store.location(name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         index = list(pool.map(one, chosen.items()))

@@ -19,6 +19,7 @@ write, so reading it is a small metadata scan.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import time
 import uuid
@@ -129,6 +130,22 @@ class CuratedStore:
         if rows:
             self._append_log(rows)
 
+    def fingerprint(self) -> str:
+        """A short digest of what is published: every (table, season, attempt).
+
+        It changes whenever any table is republished, so results derived from
+        the store can be labelled with it and reused only while it holds.
+        """
+        with self._lock:
+            owned = sorted((t, s, r[2]) for (t, s), r in self._load().items())
+        return hashlib.sha1(repr(owned).encode()).hexdigest()[:16]
+
+    def location(self, table: str) -> str:
+        """Folder of the latest attempt of a table written without seasons."""
+        with self._lock:
+            attempt = self._load()[(table, ALL_SEASONS)][2]
+        return f"{self.root}/{table}/attempt={attempt}"
+
     def committed_labels(self, table: str) -> dict[int, str]:
         """Season -> label of the latest commit of ``table``."""
         with self._lock:
