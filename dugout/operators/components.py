@@ -31,18 +31,22 @@ def connected_components(memberships: DataFrame, node: str, group: str,
                         .checkpoint())
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
-        group_label = (edges.join(labels, "n")
-                            .groupBy("g").agg(F.min("label").alias("label")))
-        spread = (edges.join(group_label, "g")
-                       .groupBy("n").agg(F.min("label").alias("label")))
+        # Each edge carries its node's current label, so the node's old label
+        # is still at hand after the spread and no join back to it is needed.
+        tagged = edges.join(labels, "n")
+        group_label = tagged.groupBy("g").agg(F.min("label").alias("glabel"))
+        spread = (tagged.join(group_label, "g")
+                        .groupBy("n").agg(F.min("glabel").alias("label"),
+                                          F.min("label").alias("old")))
         hop = spread.select(F.col("n").alias("label"), F.col("label").alias("hop"))
-        jumped = (spread.join(hop, "label", "left")
-                        .select("n", F.least(F.col("label"), F.coalesce("hop", "label"))
-                                 .alias("label")))
-        # The change flag is computed with the new labels and saved with them,
-        # so testing for the fixed point only scans the checkpoint.
-        step = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                      .select("n", "label", (F.col("label") != F.col("old")).alias("moved"))
+        # Labels never grow (a node belongs to its own groups), so a node moved
+        # exactly when its new label is smaller than its old one.  The flag is
+        # saved with the labels, so testing for the fixed point only scans the
+        # checkpoint.
+        step = (spread.join(hop, "label", "left")
+                      .select("n", F.least(F.col("label"), F.coalesce("hop", "label"))
+                               .alias("label"), "old")
+                      .select("n", "label", (F.col("label") < F.col("old")).alias("moved"))
                       .checkpoint())
         labels = step.select("n", "label")
         if step.where(F.col("moved")).limit(1).count() == 0:

@@ -50,3 +50,35 @@ def test_components_cover_every_player(spark, root):
                                            F.min("playerid").alias("smallest"))
     assert sizes.where((F.col("n") != F.col("size"))
                        | (F.col("smallest") != F.col("component"))).count() == 0
+
+
+def test_components_match_union_find_on_the_tables(spark, root):
+    path = f"{root}/sf0.01"
+    a = TableSet(spark, path).appearances
+    rows = a.select("playerid", "teamid", "yearid").collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_of_group = {}
+    for r in rows:
+        if r.playerid is None:
+            continue
+        find(r.playerid)
+        if r.teamid is None or r.yearid is None:
+            continue
+        head = first_of_group.setdefault((r.teamid, r.yearid), r.playerid)
+        x, y = find(head), find(r.playerid)
+        if x != y:
+            parent[max(x, y)] = min(x, y)
+    members = {}
+    for p in parent:
+        members.setdefault(find(p), []).append(p)
+    want = {p: (min(ms), len(ms)) for ms in members.values() for p in ms}
+    got = {r.playerid: (r.component, r.size)
+           for r in jobs.teammate_components(spark, path).collect()}
+    assert got == want
