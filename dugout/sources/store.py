@@ -250,7 +250,10 @@ class CuratedStore:
         """The published record tables as a :class:`TableSet`."""
         names = self.published_tables()
         frames = {n: self.read(n) for n in SCHEMAS if n in names}
-        return TableSet.of(self.spark, {n: conform(n, df) for n, df in frames.items()})
+        # Every write to the store drops exact repeats, so the tables are
+        # marked as holding none.
+        return TableSet.of(self.spark, {n: conform(n, df) for n, df in frames.items()},
+                           deduplicated=True)
 
 
 def _season_of(schema: T.StructType) -> str | None:

@@ -67,19 +67,24 @@ class TableSet:
     ``TableSet(spark, root)`` reads ``{root}/{name}.parquet`` (a file or a
     folder of files).  ``TableSet.of(spark, frames)`` wraps DataFrames that are
     already built.  Each table is read and checked once per set.
+    ``deduplicated`` says that no table holds two identical rows (true of
+    curated tables), so :meth:`unique_rows` need not shuffle to remove them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None) -> None:
+                 frames: Mapping[str, DataFrame] | None = None,
+                 deduplicated: bool = False) -> None:
         self.spark = spark
+        self.deduplicated = deduplicated
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = {}
         for name, df in (frames or {}).items():
             self._frames[name] = conform(name, df)
 
     @classmethod
-    def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "TableSet":
-        return cls(spark, None, frames)
+    def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame],
+           deduplicated: bool = False) -> "TableSet":
+        return cls(spark, None, frames, deduplicated)
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -93,6 +98,12 @@ class TableSet:
             self._frames[name] = conform(name, read_stored(self.spark, self.path(name)))
         return self._frames[name]
 
+    def unique_rows(self, name: str) -> DataFrame:
+        """The table with exact repeated rows kept once.  A full shuffle for
+        raw tables; the table as it is when the set is deduplicated."""
+        df = self.table(name)
+        return df if self.deduplicated else df.distinct()
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
