@@ -4,6 +4,8 @@ job pairs every row with every row or evaluates Python row by row."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from dugout import jobs
 
@@ -19,6 +21,26 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators without a partition key: their line holds two
+    bracketed lists (functions, order) rather than three."""
+    found = []
+    for line in plan.splitlines():
+        at = line.find("Window [")
+        if at < 0 or line[at - 1:at].isalpha():
+            continue
+        groups, depth = 0, 0
+        for ch in line[at + len("Window "):]:
+            if ch == "[":
+                groups += depth == 0
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+        if groups < 3:
+            found.append(line.strip())
+    return found
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_no_cartesian_or_row_python(spark, root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001"))
@@ -27,6 +49,14 @@ def test_no_cartesian_or_row_python(spark, root, name):
     assert "BatchEvalPython" not in plan
     if name not in NO_PYTHON:
         assert "ArrowEvalPython" not in plan
+    assert _unpartitioned_windows(plan) == []
+
+
+def test_unpartitioned_window_is_detected(spark):
+    df = spark.range(4).withColumn("g", F.col("id") % 2)
+    assert _unpartitioned_windows(_plan(df.withColumn("r", F.rank().over(Window.orderBy("id")))))
+    assert not _unpartitioned_windows(
+        _plan(df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy("id")))))
 
 
 def test_season_filter_and_pruning_reach_the_scan(spark, root):
