@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import packing
+from dugout.llm import packing, quality, secrets
+from dugout.llm.spans import span_list
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,30 @@ def pack_documents(spark: SparkSession, data_dir: str,
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.assign_windows(pieces).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with a count per basic kind and all spans as text."""
+    findings, _ = secrets.scan_versions(_table(spark, data_dir, "documents"))
+    basic = ("assign", "access", "hex")
+    return findings.select("doc_id", *_kind_counts("spans", basic),
+                           _span_digest("spans", basic).alias("base_sha256"),
+                           span_list(F.col("spans")).alias("spans"))
+
+
+def _kind_counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    return [count(kind).alias(f"n_{kind}") for kind in kinds]
+
+
+def _span_digest(spans: str, kinds: tuple[str, ...]) -> Column:
+    """SHA-256 of the listed spans of these kinds."""
+    return F.sha2(span_list(F.filter(spans, lambda s: s["kind"].isin(*kinds))), 256)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it is kept."""
+    return quality.judge(_table(spark, data_dir, "documents")).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept")
