@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import packing, quality, secrets
+from dugout.llm import decontamination, packing, quality, secrets
 from dugout.llm.spans import span_list
 
 
@@ -53,3 +53,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether it is kept."""
     return quality.judge(_table(spark, data_dir, "documents")).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that repeats a benchmark item, also with other names or numbers."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"),
+                                      _table(spark, data_dir, "benchmark"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.spans import Rule, find_spans
+from dugout.llm.spans import Rule, find_spans, redact
 from dugout.llm.storage import settle
 
 _ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -34,7 +34,7 @@ RULES = (
     Rule("url_login", r"(?<=://)[^\s:/@]{1,80}:[^\s:/@]{1,80}(?=@)", r"://[^\s/@]{3,161}@"),
 )
 
-LEDGER = "blob string, rules array<string>, spans array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
+SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
 def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
@@ -63,11 +63,10 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
     fetched = (texts.withColumnRenamed("doc_id", "_id")
                .join(unseen, F.col("_id").eqNullSafe(F.col("doc_id")))
                .where(F.sha2("text", 256) == F.col("blob")))
-    # An id that occurs on several rows fetches its text more than once.
-    spans = (find_spans(fetched, "blob", rules, F.col("todo")).distinct()
+    spans = (find_spans(fetched, "blob", rules, F.col("todo"))
              .groupBy("blob").agg(F.collect_list(F.struct("start", "rank", "kind", "end"))
                                   .alias("spans")))
-    none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
+    none = F.array().cast(SPANS)
     scanned = settle(unseen.join(spans, "blob", "left").select(
         "blob", F.col("todo").alias("rules"), F.coalesce("spans", none).alias("spans")), "secret-ledger")
     known = scanned if ledger is None else ledger.select("blob", "rules", "spans").unionByName(scanned)
@@ -79,3 +78,14 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
     findings = paths.join(hits, "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", none).alias("spans"))
     return findings, known
+
+
+def redact_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """The documents, in their own columns, with every secret replaced by its kind."""
+    findings, _ = scan_versions(documents, ledger)
+    found = (findings.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+             .dropDuplicates(["_blob"]))
+    blob = F.sha2(F.coalesce("text", F.lit("")), 256)
+    text = F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    return (documents.withColumn("_blob", blob).join(found, "_blob", "left")
+            .withColumn("text", text).select(*documents.columns))

@@ -36,15 +36,16 @@ class Rule:
 
 def find_spans(texts: DataFrame, key: str, rules: Sequence[Rule],
                wanted: Column | None = None) -> DataFrame:
-    """Spans of every rule: (``key``, kind, rank, start, end), code points, end exclusive.
+    """Spans of every rule: (``key``, kind, rank, start, end, match), code points, end exclusive.
 
-    ``texts`` has one row per ``key`` and a ``text``; NULL texts have no spans.
+    ``texts`` has a ``key`` and a ``text``; rows with equal keys must have equal
+    texts, whose spans are then returned once.  NULL texts have no spans.
     ``wanted``, an array of rule labels, limits the rules tried on a row.
     ``rank`` is the rule's place in ``rules``.
     """
     found = [_matches(i, r, wanted) for i, r in enumerate(rules)]
     matches = (texts.select(key, F.concat(*found).alias("_found")).where(F.size("_found") > 0)
-               .select(key, F.inline("_found")))
+               .select(key, F.inline("_found")).dropDuplicates([key, "rank", "nth"]))
     before = Window.partitionBy(key, "rank").orderBy("nth")
     spans = matches.withColumn("end", F.sum(F.length("gap") + F.length("match")).over(before))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
@@ -53,7 +54,7 @@ def find_spans(texts: DataFrame, key: str, rules: Sequence[Rule],
         keep = keep | ((F.col("rank") == i) & r.keep(F.col("match")))
     return spans.where(keep).select(
         key, F.get(kinds, F.col("rank")).alias("kind"), "rank",
-        (F.col("end") - F.length("match")).alias("start"), "end")
+        (F.col("end") - F.length("match")).alias("start"), "end", "match")
 
 
 def _matches(rank: int, rule: Rule, wanted: Column | None) -> Column:
@@ -82,12 +83,16 @@ def redact(text: Column, spans: Column) -> Column:
 
     Spans may overlap: what an earlier span covers is not written again.
     """
-    ordered = F.array_sort(spans)
-    covered = F.transform(ordered, lambda s, i: F.coalesce(
-        F.array_max(F.transform(F.slice(ordered, 1, i), lambda p: p["end"])), F.lit(0)))
-    parts = F.zip_with(ordered, covered, lambda s, done: F.concat(
-        text.substr((done + 1).cast("int"), F.greatest(s["start"] - done, F.lit(0)).cast("int")),
-        F.when(s["end"] > done, F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")))
-    last = F.array_max(F.transform(ordered, lambda s: s["end"]))
-    rest = text.substr((last + 1).cast("int"), F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
+    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("done"))
+
+    def add(state: Column, span: Column) -> Column:
+        gap = text.substr((state["done"] + 1).cast("int"),
+                          F.greatest(span["start"] - state["done"], F.lit(0)).cast("int"))
+        mark = F.when(span["end"] > state["done"], F.concat(F.lit("["), span["kind"], F.lit("]")))
+        return F.struct(F.concat(state["out"], gap, F.coalesce(mark, F.lit(""))).alias("out"),
+                        F.greatest(state["done"], span["end"]).alias("done"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["out"], text.substr((state["done"] + 1).cast("int"), F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, add, finish)).otherwise(text)
