@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, packing, quality, secrets
+from dugout.llm import decontamination, disclosure, packing, quality, secrets
 from dugout.llm.spans import span_list
 
 
@@ -31,10 +31,20 @@ def pack_documents(spark: SparkSession, data_dir: str,
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with a count per basic kind and all spans as text."""
     findings, _ = secrets.scan_versions(_table(spark, data_dir, "documents"))
-    basic = ("assign", "access", "hex")
-    return findings.select("doc_id", *_kind_counts("spans", basic),
-                           _span_digest("spans", basic).alias("base_sha256"),
-                           span_list(F.col("spans")).alias("spans"))
+    return _span_report(findings, ("assign", "access", "hex"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it."""
+    found = disclosure.find_personal_data(_table(spark, data_dir, "documents"))
+    return _span_report(found, ("email", "ip", "card", "phone"))
+
+
+def _span_report(found: DataFrame, basic: tuple[str, ...]) -> DataFrame:
+    """Per document: a count for each basic kind, a digest of their spans, and all spans as text."""
+    return found.select("doc_id", *_kind_counts("spans", basic),
+                        _span_digest("spans", basic).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
 
 
 def _kind_counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:

@@ -45,7 +45,7 @@ def find_spans(texts: DataFrame, key: str, rules: Sequence[Rule],
     """
     found = [_matches(i, r, wanted) for i, r in enumerate(rules)]
     matches = (texts.select(key, F.concat(*found).alias("_found")).where(F.size("_found") > 0)
-               .select(key, F.inline("_found")).dropDuplicates([key, "rank", "nth"]))
+               .select(key, F.inline("_found")).distinct())
     before = Window.partitionBy(key, "rank").orderBy("nth")
     spans = matches.withColumn("end", F.sum(F.length("gap") + F.length("match")).over(before))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
@@ -78,17 +78,19 @@ def span_list(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def redact(text: Column, spans: Column) -> Column:
+def redact(text: Column, spans: Column, removed: str | None = None) -> Column:
     """``text`` with every span of an array of (start, rank, kind, end) replaced by its kind.
 
-    Spans may overlap: what an earlier span covers is not written again.
+    Spans of the kind ``removed`` are taken out without a mark.  Spans may overlap:
+    what an earlier span covers is not written again.
     """
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("done"))
 
     def add(state: Column, span: Column) -> Column:
         gap = text.substr((state["done"] + 1).cast("int"),
                           F.greatest(span["start"] - state["done"], F.lit(0)).cast("int"))
-        mark = F.when(span["end"] > state["done"], F.concat(F.lit("["), span["kind"], F.lit("]")))
+        marked = (span["end"] > state["done"]) & (span["kind"] != (removed or ""))
+        mark = F.when(marked, F.concat(F.lit("["), span["kind"], F.lit("]")))
         return F.struct(F.concat(state["out"], gap, F.coalesce(mark, F.lit(""))).alias("out"),
                         F.greatest(state["done"], span["end"]).alias("done"))
 
