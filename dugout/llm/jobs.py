@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, disclosure, packing, quality, secrets
+from dugout.llm import decontamination, disclosure, near_copies, packing, quality, secrets
 from dugout.llm.spans import span_list
 
 
@@ -69,3 +69,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that repeats a benchmark item, also with other names or numbers."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"),
                                       _table(spark, data_dir, "benchmark"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and its links to other texts."""
+    return near_copies.group_near_copies(_table(spark, data_dir, "documents")).drop("key")
