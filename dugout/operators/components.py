@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dugout.session import shared_dir
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Two nodes are linked when they share a ``group`` value; components are the
@@ -30,7 +29,8 @@ def connected_components(memberships: DataFrame, node: str, group: str,
                         .distinct()
                         .checkpoint())
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         # Each edge carries its node's current label, so the node's old label
         # is still at hand after the spread and no join back to it is needed.
         tagged = edges.join(labels, "n")
@@ -49,10 +49,7 @@ def connected_components(memberships: DataFrame, node: str, group: str,
                       .select("n", "label", (F.col("label") < F.col("old")).alias("moved"))
                       .checkpoint())
         labels = step.select("n", "label")
-        if step.where(F.col("moved")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        moved = step.where(F.col("moved")).limit(1).count() > 0
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
                   .select(F.col("n").alias(node), F.col("label").alias("component"), "size"))
