@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 RECALL = 0.995
 TREES = 16
 DEPTH = 8
+#: Neighbours on either side that a text is compared with in every tree.
+REACH = 4
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -60,18 +62,21 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _neighbours(prefix: int):
-    """Pairs of sorted (tree, path, node) rows next to each other that share the prefix."""
+    """Pairs of sorted (tree, path, node) rows up to ``REACH`` apart that share the prefix."""
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
-            if last is not None:
-                batch = pd.concat([last, batch])
-            last = batch.tail(1)
-            paths = np.frombuffer(b"".join(batch["path"]), np.uint32).reshape(len(batch), -1)[:, :prefix]
-            trees, nodes = batch["tree"].to_numpy(), batch["node"].to_numpy()
-            near = (paths[1:] == paths[:-1]).all(axis=1) & (trees[1:] == trees[:-1])
-            a, b = nodes[:-1][near], nodes[1:][near]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            seen = 0 if last is None else len(last)
+            rows = batch if last is None else pd.concat([last, batch])
+            last = rows.tail(REACH)
+            paths = np.frombuffer(b"".join(rows["path"]), np.uint32).reshape(len(rows), -1)[:, :prefix]
+            trees, nodes = rows["tree"].to_numpy(), rows["node"].to_numpy()
+            for step in range(1, REACH + 1):
+                new = max(step, seen)
+                near = ((paths[new:] == paths[new - step:-step]).all(axis=1)
+                        & (trees[new:] == trees[new - step:-step]))
+                a, b = nodes[new - step:-step][near], nodes[new:][near]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return pairs
 
 
@@ -160,4 +165,4 @@ def drop_near_copies(documents: DataFrame, **limits) -> DataFrame:
             .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")))
     return (documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))
                            & (F.md5(F.coalesce("text", F.lit(""))) == F.col("_key")))
-            .select(*documents.columns).dropDuplicates(["doc_id"] if "doc_id" in documents.columns else None))
+            .dropDuplicates(["_key"]).select(*documents.columns))
