@@ -103,10 +103,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """(node, component) of every linked node."""
-    edge = F.struct("a", "b")
-    members = links.select(edge.alias("link"), F.explode(F.array("a", "b")).alias("node"))
-    return connected_components(members, "node", "link").select("node", "component")
+    """(node, component) of every linked node.
+
+    Each node is first merged into its smallest neighbour, which leaves few of the
+    links of a large class for the search.
+    """
+    ends = links.unionByName(links.select(F.col("a").alias("b"), F.col("b").alias("a")))
+    merged = settle(ends.groupBy("a").agg(F.min("b").alias("into")).select(
+        F.col("a").alias("node"), F.least("a", "into").alias("into")), "merged-nodes")
+    sides = [merged.select(F.col("node").alias(x), F.col("into").alias(f"of_{x}")) for x in "ab"]
+    left = (links.join(sides[0], "a").join(sides[1], "b")
+            .select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")).distinct())
+    members = left.select("a", F.explode(F.array("a", "b")).alias("into"))
+    found = connected_components(members, "into", "a").select("into", "component")
+    return merged.join(found, "into").select("node", "component")
 
 
 def group_near_copies(documents: DataFrame, similarity: float = SIMILARITY,
