@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, disclosure, near_copies, packing, quality, secrets
+from dugout.llm import decontamination, disclosure, near_copies, packing, quality, secrets, toxicity
 from dugout.llm.spans import span_list
 
 
@@ -74,3 +74,12 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to, and its links to other texts."""
     return near_copies.group_near_copies(_table(spark, data_dir, "documents")).drop("key")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every whole document, learnt from two thirds of the labelled ones."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = toxicity.score_texts(documents, toxicity.fit(documents, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
