@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, disclosure, near_copies, packing, quality, secrets, toxicity
+from dugout.llm import decontamination, disclosure, language_model, near_copies, packing, quality, secrets, toxicity
 from dugout.llm.spans import span_list
 
 
@@ -83,3 +83,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_texts(documents, toxicity.fit(documents, labels, ~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every whole document under a language model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
