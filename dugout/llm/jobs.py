@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, disclosure, language_model, near_copies, packing, quality, secrets, toxicity
+from dugout.llm import decontamination, disclosure, language_model, near_copies, packing, passages, quality, secrets, toxicity
 from dugout.llm.spans import span_list
 
 
@@ -91,3 +91,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with another."""
+    return passages.find_repeats(_table(spark, data_dir, "documents"))
