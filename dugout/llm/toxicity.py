@@ -240,8 +240,11 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column, sample: int = S
 
     Rows without a label, an id or a text are left out.
     """
-    marked = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    texts = documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(marked, "doc_id")
-    rows = [r for side in (0, 1) for r in texts.where(F.col("toxic") == side).orderBy(
-        F.xxhash64("doc_id"), "text").limit(sample).collect()]
+    marked = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    drawn = [marked.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+             for side in (0, 1)]
+    chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most twice the sample
+    rows = (documents.select("doc_id", "text").join(chosen, "doc_id")
+            .where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text", "toxic").collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
