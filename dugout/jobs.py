@@ -26,6 +26,7 @@ from dugout.plans import (
     people,
     pitching,
     quality,
+    records,
     report,
     standings,
     titles,
@@ -327,26 +328,44 @@ def _store(spark: SparkSession, data_dir: str) -> CuratedStore:
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curates the raw tables of ``data_dir`` into its curated store."""
-    return curation.ingest_records(_t(spark, data_dir), _store(spark, data_dir))
+    return curation.ingest_records(TableSet(spark, data_dir, every_file=True), _store(spark, data_dir))
 
 
-def _curated(spark: SparkSession, data_dir: str) -> CuratedStore:
-    """The curated store of ``data_dir``, ingested first if nothing is published."""
+def _curated(spark: SparkSession, data_dir: str,
+             tables: tuple[str, ...] = curation.RECORD_TABLES) -> CuratedStore:
+    """The curated store of ``data_dir``; tables not yet published are ingested first."""
     store = _store(spark, data_dir)
-    if not set(curation.RECORD_TABLES) <= store.published_tables():
-        curation.ingest_records(_t(spark, data_dir), store)
+    missing = tuple(name for name in tables if name not in store.published_tables())
+    if missing:
+        curation.ingest_records(TableSet(spark, data_dir, every_file=True), store, tables=missing)
     return store
 
 
 def salary_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts the latest delivered salary of each restated key into the curated
-    salaries table; returns the published salaries of the affected seasons."""
+    """Upserts ``salary_changes`` into the curated salaries; returns every key's
+    salary and whether the changes added or changed it."""
+    t = _t(spark, data_dir)
+    changes = t.changes("salary_changes", "salaries")
+    curation.merge_salary_changes(_curated(spark, data_dir, ("salaries",)), changes)
+    return curation.restated_salaries(t.salaries, changes).drop("lgid")
+
+
+def season_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the season in ``season_deliveries`` to the curated tables, or goes on
+    where a stopped run left off; returns the published rows per table."""
     store = _curated(spark, data_dir)
-    rows = curation.read_with_arrival(spark, f"{data_dir.rstrip('/')}/salaries.parquet",
-                                      "salaries")
-    merged = curation.merge_salary_restatements(rows, store)
-    seasons = merged.select("yearid").distinct()
-    return store.read("salaries").join(seasons, "yearid", "left_semi")
+    delivery = curation.delivered_season(spark.read.parquet(f"{data_dir.rstrip('/')}/season_deliveries.parquet"))
+    season = delivery.teams.agg({"yearid": "max"}).first()[0]
+    return curation.append_season(store, delivery, season)
+
+
+def late_fielding_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies ``fielding_changes`` to the curated fielding table and returns the
+    republished totals of the seasons they touch."""
+    store = _curated(spark, data_dir, ("fielding",))
+    if "fielding_totals" not in store.published_tables():
+        curation.publish_fielding_totals(store)
+    return curation.apply_late_fielding(store, _t(spark, data_dir).changes("fielding_changes", "fielding"))
 
 
 def season_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,12 +381,50 @@ def season_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_team_home_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the batting table of ``data_dir`` into running team-season totals."""
-    run = new_run_dir(spark, "live_team_home_runs")
-    return live_totals.live_team_home_runs(
-        spark, data_dir, CuratedStore(spark, f"{run}/store"), f"{run}/checkpoint",
-        file_pattern="batting.parquet")
+    """Streams the batting table of ``data_dir`` into running team-season totals.
+
+    Later calls add only the files that came since.
+    """
+    root = f"{curated_root(spark, data_dir)}-live"
+    # As a pattern, the path may name a file or a folder of files.
+    return live_totals.live_team_home_runs(spark, f"{data_dir.rstrip('/')}/{{batting.parquet}}",
+                                           CuratedStore(spark, f"{root}/store"), f"{root}/progress")
 
 
 def hall_of_fame_induction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.hall_of_fame_induction_model(_t(spark, data_dir))
+
+
+def pitcher_success_by_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pitching.pitcher_success_by_hand(_t(spark, data_dir))
+
+
+def fewest_wins_in_title_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.fewest_wins_in_title_season(_t(spark, data_dir))
+
+
+def best_base_stealers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batting.best_base_stealers(_t(spark, data_dir))
+
+
+def college_alumni_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.college_alumni_pay(_t(spark, data_dir))
+
+
+def attendance_win_correlation_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attendance.attendance_win_correlation_by_season(_t(spark, data_dir))
+
+
+def player_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the wide player-season table with one folder per season and returns it."""
+    out = f"{new_run_dir(spark, 'player_seasons')}/rows"
+    rows = records.player_season_records(_t(spark, data_dir))
+    rows.hint("rebalance", "yearid").write.partitionBy("yearid").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+def record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the disagreements for review and returns them."""
+    out = f"{new_run_dir(spark, 'reconciliation')}/rows"
+    records.record_reconciliation(_t(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)

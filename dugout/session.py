@@ -23,8 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
@@ -41,11 +40,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def curated_root(spark: SparkSession, data_dir: str) -> str:
     """The curated store that belongs to one raw data folder.
 
-    It is named after the folder, so reruns of ingestion publish into the
-    same store (replacing, never adding) and later jobs find it again.
+    It lies under ``spark.dugout.curated.dir``, or else under the folder that
+    ``spark.checkpoint.dir`` names, so other applications with the same setting
+    find it again.  A local session with neither keeps it for itself.
     """
+    home = (spark.conf.get("spark.dugout.curated.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark))
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/dugout/curated/{digest}"
+    return f"{home.rstrip('/')}/dugout/curated/{digest}"
 
 
 _SHIPPED: set[str] = set()

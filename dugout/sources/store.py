@@ -2,19 +2,16 @@
 
 Layout under ``root``::
 
-    {table}/attempt={id}/part-*.parquet   one write of some seasons of a table
-    _commits/                             the commit log (Parquet)
+    {table}/attempt={id}/{season column}={season}/   one season of one write
+    {table}/attempt={id}/                            a table without seasons
+    _commits/                                        the commit log (Parquet)
 
 A write goes to a fresh attempt folder and becomes visible only when its
-commit rows, one per (table, season), are appended to the log.  A reader takes,
-for every (table, season), the attempt of the latest commit: it scans each
-attempt that still owns a season, filtered to the seasons it owns.  Rows are
-sorted by season within each written file, so Parquet row-group statistics
-let that filter, and any season filter of a job, skip the other seasons.  So a job stopped
-half way publishes nothing of its unfinished writes, a rerun replaces seasons
-instead of adding to them, and nothing is ever deleted: superseded attempts
-simply stop being read.  The log holds one row per table and season per
-write, so reading it is a small metadata scan.
+commit rows, one per (table, season), are appended to the log.  A reader scans,
+in one pass, exactly the season folders that the latest commits name, so a
+filter on the season opens no other season's files.  A job stopped half way
+publishes nothing of its unfinished writes, a rerun replaces seasons instead of
+adding to them, and superseded folders simply stop being read.
 """
 
 from __future__ import annotations
@@ -25,7 +22,6 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -125,6 +121,10 @@ class CuratedStore:
         try:
             yield
             rows = self._pending
+        except BaseException:
+            # What the block wrote is not published: go back to the log.
+            self._latest = None
+            raise
         finally:
             self._pending = None
         if rows:
@@ -162,10 +162,8 @@ class CuratedStore:
         published empty.  Returns the seasons committed and the rows written
         (``None`` for a table without seasons written with ``count=False``).
 
-        The row count and the seasons present are read back from the written
-        files in one small job (footers and the season column only), rather
-        than by evaluating ``df`` a second time.  The season set is bounded
-        by the number of seasons, never by the rows.
+        The rows per season are counted from the written files' folders and
+        footers, rather than by evaluating ``df`` a second time.
         """
         attempt = uuid.uuid4().hex[:16]
         path = f"{self.root}/{table}/attempt={attempt}"
@@ -177,13 +175,11 @@ class CuratedStore:
         rows = df.where(F.col(season_col).isNotNull())
         if seasons is not None:
             rows = rows.where(F.col(season_col).isin(*sorted(set(seasons))))
-        # No shuffle: each task sorts its own rows by season before writing,
-        # which keeps every row group to a narrow range of seasons.
-        rows.sortWithinPartitions(season_col).write.parquet(path)
-        back = (self.spark.read.schema(rows.schema).parquet(path)
-                    .agg(F.count(F.lit(1)).alias("rows"),
-                         F.collect_set(season_col).alias("seasons")).first())
-        present = sorted(back["seasons"])
+        # Brings a season's rows together for its folder; large seasons are split.
+        rows.hint("rebalance", season_col).write.partitionBy(season_col).parquet(path)
+        counts = dict(self.spark.read.schema(rows.schema).parquet(path)
+                          .groupBy(season_col).count().collect())
+        present = sorted(counts)
         wanted = present if seasons is None else sorted(set(seasons))
         written = set(present) & set(wanted)
         # A season listed but without rows is published empty: attempt "".
@@ -193,7 +189,11 @@ class CuratedStore:
             if table not in self.published_tables():
                 marks.append((table, ALL_SEASONS, "", label, seq))
             self._commit(marks)
-        return Written(wanted, int(back["rows"]))
+        return Written(wanted, sum(counts.values()))
+
+    def mark(self, name: str, label: str) -> None:
+        """Commit a label without rows, such as how far a stream has come."""
+        self._commit([(name, ALL_SEASONS, "", label, time.time_ns())])
 
     # -- reading ----------------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None,
@@ -207,44 +207,12 @@ class CuratedStore:
         if not rows:
             raise KeyError(f"no committed data for {table} under {self.root}")
         base = f"{self.root}/{table}"
-        owned: dict[str, list[int]] = {}
-        for _, season, attempt, _, _ in rows:
-            if attempt:
-                owned.setdefault(attempt, []).append(season)
-        names = [f.name for f in schema.fields]
-        scans = []
-        for attempt, seasons in sorted(owned.items()):
-            df = self.spark.read.schema(schema).parquet(f"{base}/attempt={attempt}")
-            if ALL_SEASONS not in seasons:
-                df = df.where(F.col(season_col).isin(*sorted(seasons)))
-            scans.append(df.select(*names))
-        if not scans:
+        folders = [f"{base}/attempt={attempt}" + ("" if season == ALL_SEASONS else f"/{season_col}={season}")
+                   for _, season, attempt, _, _ in sorted(rows) if attempt]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return reduce(DataFrame.unionByName, scans)
-
-    def attempts(self, table: str) -> int:
-        """How many attempts the published rows of ``table`` are spread over."""
-        return len({r[2] for (t, _), r in self._load().items() if t == table and r[2]})
-
-    def compact(self, table: str, schema: T.StructType | None = None,
-                season_col: str | None = None, label: str = "compact") -> None:
-        """Republish the current rows of ``table`` as one attempt.
-
-        After many single-season appends or upserts a table is read as the
-        union of many attempts; compacting makes it one scan again.  Seasons
-        published empty stay empty, and the superseded attempts are left in
-        place unread.
-        """
-        schema = schema or SCHEMAS[table]
-        if season_col is None:
-            season_col = SEASON_COLUMN.get(table) if table in SCHEMAS else _season_of(schema)
-        seasons = sorted(s for (t, s), r in self._load().items()
-                         if t == table and s != ALL_SEASONS)
-        current = self.read(table, schema, season_col)
-        if season_col is None or not seasons:
-            self.write(table, current, None, label)
-        else:
-            self.write(table, current, season_col, label, seasons=seasons)
+        return (self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+                    .select(*schema.names))
 
     def tables(self) -> TableSet:
         """The published record tables as a :class:`TableSet`."""

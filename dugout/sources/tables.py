@@ -45,22 +45,6 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[df[lower[f.name]].alias(f.name) for f in declared.fields])
 
 
-# Stored schema per path, read from the Parquet footers once per process.
-# Record folders are written once and then only read, so a path keeps its
-# schema; passing it to the reader spares every later job the inference.
-_STORED: dict[str, T.StructType] = {}
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table with the schema its files declare."""
-    stored = _STORED.get(path)
-    if stored is None:
-        df = spark.read.parquet(path)
-        _STORED[path] = df.schema
-        return df
-    return spark.read.schema(stored).parquet(path)
-
-
 class TableSet:
     """The record tables of one data folder, or of given DataFrames.
 
@@ -69,12 +53,15 @@ class TableSet:
     already built.  Each table is read and checked once per set.
     ``deduplicated`` says that no table holds two identical rows (true of
     curated tables), so :meth:`unique_rows` need not shuffle to remove them.
+    ``every_file`` reads the column types of all files of a table, in a Spark
+    job, so that one file with another type fails the table.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None,
-                 deduplicated: bool = False) -> None:
+                 deduplicated: bool = False, every_file: bool = False) -> None:
         self.spark = spark
+        self.every_file = every_file
         self.deduplicated = deduplicated
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = {}
@@ -91,11 +78,21 @@ class TableSet:
             raise KeyError(f"table {name} was not given")
         return f"{self.root}/{name}.parquet"
 
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.option("mergeSchema", self.every_file).parquet(self.path(name))
+
+    def changes(self, table: str, name: str) -> DataFrame:
+        """Later rows of record table ``name``, numbered in the order of their ``arrival``."""
+        df = self._stored(table)
+        declared = T.StructType([T.StructField("arrival", T.LongType()), *SCHEMAS[name].fields])
+        check_schema(table, df.schema, declared)
+        return df.select(*declared.names)
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
-            self._frames[name] = conform(name, read_stored(self.spark, self.path(name)))
+            self._frames[name] = conform(name, self._stored(name))
         return self._frames[name]
 
     def unique_rows(self, name: str) -> DataFrame:

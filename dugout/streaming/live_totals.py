@@ -1,17 +1,11 @@
 """Running home-run and player totals per team-season while batting rows stream in.
 
-The stream reads batting files as they land and keeps, in Spark's state
-store, running totals per (season, team, player): home runs and rows
-received.  The state of a key is a few numbers however many rows arrive,
-and keys are spread over the state store's partitions, so a team-season
-with a huge share of the rows is still split by player; no roster is ever
-held in one place.  The aggregation runs in the JVM with map-side partial
-sums.  Each micro-batch writes the player totals it changed to the curated
-store, committed under its batch id, so a batch that is run again after a
-failure replaces its own output.  Progress (files read, state) lives in the
-checkpoint folder: a restart resumes from the last finished batch and never
-reads a file twice.  Team-season totals are, per player, the row of the
-latest batch that changed it, summed per team-season.
+Every micro-batch adds its rows to the published totals per player, then
+totals the seasons it touched per team.  Both tables are published by one
+commit that also names the batch, so a batch that is run again after a failure
+changes nothing, and readers see team totals that are right after every batch.
+Progress (files read) lives in the checkpoint folder: a restart goes on after
+the last finished batch and never reads a file twice.
 """
 
 from __future__ import annotations
@@ -21,67 +15,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.sources import SCHEMAS
-from dugout.sources.store import CuratedStore
+from dugout.sources.store import ALL_SEASONS, CuratedStore
 
-TOTALS = T.StructType([
-    T.StructField("yearid", T.IntegerType()), T.StructField("teamid", T.StringType()),
-    T.StructField("hr", T.LongType()), T.StructField("stints", T.LongType()),
-    T.StructField("players", T.LongType()),
-])
-_UPDATES = T.StructType([
-    T.StructField("yearid", T.IntegerType()), T.StructField("teamid", T.StringType()),
-    T.StructField("playerid", T.StringType()), T.StructField("hr", T.LongType()),
-    T.StructField("stints", T.LongType()), T.StructField("batch_id", T.IntegerType()),
-])
-TABLE = "live_player_home_runs"
-# Published batches are merged into one attempt once there are more than this.
-COMPACT_AFTER = 32
+TEAMS = "live_team_home_runs"
+PLAYERS = "live_player_home_runs"
+PROGRESS = "live_batches"
+_COUNTS = [T.StructField("hr", T.LongType()), T.StructField("stints", T.LongType())]
+_TEAM = [T.StructField("season", T.IntegerType()), T.StructField("yearid", T.IntegerType()),
+         T.StructField("teamid", T.StringType())]
+TEAM_TOTALS = T.StructType([*_TEAM, *_COUNTS, T.StructField("players", T.LongType())])
+PLAYER_TOTALS = T.StructType([*_TEAM, T.StructField("playerid", T.StringType()), *_COUNTS])
 
 
-def current_totals(store: CuratedStore) -> DataFrame:
-    """Team-season totals from the latest committed row of every player key.
-
-    Both steps are aggregates with map-side partial results, so a key that
-    changed in many batches, or a team-season with many players, is combined
-    in pieces rather than gathered into one task.
-    """
-    updates = store.read(TABLE, _UPDATES, season_col="batch_id")
-    latest = (updates.groupBy("yearid", "teamid", "playerid")
-                     .agg(F.max_by(F.struct("hr", "stints"), F.col("batch_id")).alias("t")))
-    return latest.groupBy("yearid", "teamid").agg(
-        F.sum("t.hr").alias("hr"),
-        F.sum("t.stints").cast("bigint").alias("stints"),
-        F.count("playerid").alias("players"))
+def add_batch(store: CuratedStore, rows: DataFrame, batch_id: int) -> None:
+    """Add batting rows to the published totals, unless this batch already did."""
+    done = store.committed_labels(PROGRESS).get(ALL_SEASONS)
+    if done is not None and int(done) >= batch_id:
+        return
+    # Rows without a season are stored as season 0.
+    season = F.coalesce("yearid", F.lit(0)).alias("season")
+    player = ["season", "yearid", "teamid", "playerid"]
+    added = rows.select("*", season).groupBy(*player).agg(
+        F.sum("hr").alias("hr"), F.count("*").alias("stints"))
+    with store.batch():
+        seasons = [r.season for r in rows.select(season).distinct().collect()]
+        touched = F.col("season").isin(*seasons)
+        if PLAYERS in store.published_tables():
+            known = store.read(PLAYERS, PLAYER_TOTALS, "season").where(touched)
+            added = added.unionByName(known).groupBy(*player).agg(
+                F.sum("hr").alias("hr"), F.sum("stints").alias("stints"))
+        store.write(PLAYERS, added, "season", seasons=seasons)
+        players = store.read(PLAYERS, PLAYER_TOTALS, "season").where(touched)
+        store.write(TEAMS, players.groupBy("season", "yearid", "teamid").agg(
+            F.sum("hr").alias("hr"), F.sum("stints").alias("stints"),
+            F.count("playerid").alias("players")), "season", seasons=seasons)
+        store.mark(PROGRESS, str(batch_id))
 
 
-def live_team_home_runs(spark: SparkSession, source_dir: str, store: CuratedStore,
-                        checkpoint: str, file_pattern: str = "*.parquet",
-                        files_per_batch: int = 16) -> DataFrame:
-    """Run the stream over every file now in ``source_dir`` and return the totals.
+def live_team_home_runs(spark: SparkSession, source: str, store: CuratedStore,
+                        checkpoint: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Run the stream over every file now in ``source`` and return the totals.
 
-    The stream stops once the files present at start are processed
-    (available-now trigger); run it again later to pick up new files from
-    where it stopped.
+    ``source`` is a Parquet file, a folder of them, or a pattern.  The stream
+    stops once the files present at start are processed; run it again later to
+    pick up new files from where it stopped.
     """
-    rows = (spark.readStream.schema(SCHEMAS["batting"])
-                 .option("pathGlobFilter", file_pattern)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(source_dir)
-                 .select("yearid", "teamid", "playerid", "hr"))
-    per_player = rows.groupBy("yearid", "teamid", "playerid").agg(
-        F.sum("hr").alias("hr"), F.count(F.lit(1)).alias("stints"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(TABLE, batch.withColumn("batch_id", F.lit(int(batch_id))), "batch_id",
-                    label=f"batch-{batch_id}", seasons=[int(batch_id)])
-
-    query = (per_player.writeStream.outputMode("update").foreachBatch(publish)
-                       .option("checkpointLocation", checkpoint)
-                       .trigger(availableNow=True).start())
+    rows = (spark.readStream.schema(SCHEMAS["batting"]).option("maxBytesPerTrigger", batch_bytes)
+                 .parquet(source).select("yearid", "teamid", "playerid", "hr"))
+    query = (rows.writeStream.foreachBatch(lambda batch, batch_id: add_batch(store, batch, batch_id))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if store.attempts(TABLE) > COMPACT_AFTER:
-        store.compact(TABLE, _UPDATES, "batch_id")
-    return current_totals(store)
+    if TEAMS not in store.published_tables():
+        return spark.createDataFrame([], TEAM_TOTALS).drop("season")
+    return store.read(TEAMS, TEAM_TOTALS, "season").drop("season")
 
 
 # The totals the stream must reach once every row has arrived.

@@ -26,18 +26,19 @@ def test_restart_counts_every_row_once(spark, scratch):
     rows = [{"playerid": p, "yearid": y, "stint": s, "teamid": t, "hr": hr}
             for p, y, s, t, hr in [("a", 2000, 1, "T", 5), ("b", 2000, 1, "T", None),
                                    ("a", 2001, 1, "T", 1), ("c", 2000, 1, "U", 2),
-                                   ("a", 2000, 2, "T", 3), ("d", 1999, 1, "T", 4)]]
+                                   ("a", 2000, 2, "T", 3), ("d", 1999, 1, "T", 4),
+                                   ("e", None, 1, "T", 1)]]
     _deliver(spark, src, "d1", rows[:2])
     _deliver(spark, src, "d2", rows[2:3])
     store = CuratedStore(spark, os.path.join(scratch, "out"))
     ck = os.path.join(scratch, "ck")
-    live_team_home_runs(spark, src, store, ck, files_per_batch=1)
+    live_team_home_runs(spark, src, store, ck, batch_bytes=1)
     _deliver(spark, src, "d3", rows[3:])
     again = CuratedStore(spark, os.path.join(scratch, "out"))
-    out = live_team_home_runs(spark, src, again, ck, files_per_batch=1)
-    got = sorted(tuple(r) for r in out.collect())
+    out = live_team_home_runs(spark, src, again, ck, batch_bytes=1)
+    got = sorted((tuple(r) for r in out.collect()), key=str)
     assert got == [(1999, "T", 4, 1, 1), (2000, "T", 8, 3, 2), (2000, "U", 2, 1, 1),
-                   (2001, "T", 1, 1, 1)]
+                   (2001, "T", 1, 1, 1), (None, "T", 1, 1, 1)]
     rerun = live_team_home_runs(spark, src, CuratedStore(spark, os.path.join(scratch, "out")),
-                                ck, files_per_batch=1)
-    assert sorted(tuple(r) for r in rerun.collect()) == got
+                                ck, batch_bytes=1)
+    assert sorted((tuple(r) for r in rerun.collect()), key=str) == got
