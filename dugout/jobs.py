@@ -383,9 +383,10 @@ def season_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_team_home_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the batting table of ``data_dir`` into running team-season totals.
 
-    Later calls add only the files that came since.
+    Later calls add only the files that came since; a file replaced under its
+    old name is not read again.
     """
-    root = f"{curated_root(spark, data_dir)}-live"
+    root = f"{curated_root(spark, data_dir)}-live-totals"
     # As a pattern, the path may name a file or a folder of files.
     return live_totals.live_team_home_runs(spark, f"{data_dir.rstrip('/')}/{{batting.parquet}}",
                                            CuratedStore(spark, f"{root}/store"), f"{root}/progress")
