@@ -1,10 +1,10 @@
 """Join of texts whose word shingles overlap, through a forest of sorted signatures.
 
-Every tree of the forest sorts all texts by its own part of their MinHash
-signature, which lays them out like the leaves of a prefix trie: neighbours share
-the longest prefixes.  A text is compared with its neighbours as long as they
-share a prefix of the length at which the forest reaches the target recall.
-Candidates are then verified on their full shingle sets.
+Every tree of the forest lays texts out by its own part of their MinHash
+signature.  Texts that share a prefix of the length at which the forest reaches
+the target recall form a bucket, and all texts of a bucket are compared with each
+other on their full shingle sets.  Large buckets are cut into parts, so that many
+tasks share the comparisons, and only counts and one chain of links leave a task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from dugout.llm import shingles as sh
 from dugout.llm.storage import settle
@@ -27,8 +26,10 @@ SIMILARITY = 0.8
 RECALL = 0.995
 TREES = 16
 DEPTH = 8
-#: Neighbours on either side that a text is compared with in every tree.
-REACH = 4
+#: Texts in a part of a large bucket; every part is compared with every other.
+PART = 256
+#: Shingles that are counted in one matrix product.
+COLUMNS = 4096
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -61,45 +62,76 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "signature": [signature(sh.shingles(sh.WORDS.of_text(t))) for t in batch["text"]]})
 
 
-def _neighbours(prefix: int):
-    """Pairs of sorted (tree, path, node) rows up to ``REACH`` apart that share the prefix."""
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            seen = 0 if last is None else len(last)
-            rows = batch if last is None else pd.concat([last, batch])
-            last = rows.tail(REACH)
-            paths = np.frombuffer(b"".join(rows["path"]), np.uint32).reshape(len(rows), -1)[:, :prefix]
-            trees, nodes = rows["tree"].to_numpy(), rows["node"].to_numpy()
-            for step in range(1, REACH + 1):
-                new = max(step, seen)
-                near = ((paths[new:] == paths[new - step:-step]).all(axis=1)
-                        & (trees[new:] == trees[new - step:-step]))
-                a, b = nodes[new - step:-step][near], nodes[new:][near]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-    return pairs
-
-
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "shingles": [
-            np.unique(sh.shingles(sh.WORDS.of_text(t))).tobytes() for t in batch["text"]]})
-
-
-@F.pandas_udf(DoubleType())
-def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    def one(x: bytes, y: bytes) -> float:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return shared / (len(x) + len(y) - shared)
-    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype="float64")
+        sets = [np.unique(sh.shingles(sh.WORDS.of_text(t))) for t in batch["text"]]
+        yield pd.DataFrame({"node": batch["node"], "signature": [signature(s) for s in sets],
+                            "shingles": [s.tobytes() for s in sets]})
+
+
+def similarities(sets: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of every two of these sets."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), held > 1
+    place = np.cumsum(common) - 1
+    owner, column = owner[common[column]], place[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        cut = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        has = np.zeros((len(sets), min(COLUMNS, int(common.sum()) - first)), np.float32)
+        has[owner[cut], column[cut] - first] = 1
+        shared += has @ has.T
+    shared = shared.astype(np.float64)
+    return shared / (sizes[:, None] + sizes[None, :] - shared)
+
+
+def _compare(prefix: int, similarity: float):
+    """Links within a part of a bucket, or between two parts.
+
+    Returns for every linked node the least node that it is joined with here, and the number of its links.
+    A pair that shares several buckets is counted in the first.
+    """
+    def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        tree, low, high = int(key[0]), key[2], key[3]
+        nodes, part = rows["node"].to_numpy(), rows["part"].to_numpy()
+        near = similarities([np.frombuffer(s, np.uint64) for s in rows["shingles"]]) >= similarity
+        near &= (part[:, None] != part[None, :]) if low != high else ~np.eye(len(rows), dtype=bool)
+        a, b = np.nonzero(near)
+        paths = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), TREES, DEPTH)
+        new = np.ones(len(a), bool)
+        for earlier in range(tree):
+            path = paths[:, earlier, :prefix]
+            new &= (path[a] != path[b]).any(axis=1)
+        into, before = nodes, None
+        while before is None or (into != before).any():
+            before = into
+            into = np.minimum(into, np.where(near, into[None, :], np.iinfo(np.int64).max).min(axis=1))
+        linked = near.any(axis=1)
+        return pd.DataFrame({"node": nodes, "into": into, "links": np.bincount(a[new], minlength=len(rows))})[linked]
+    return links
+
+
+def _buckets(leaves: DataFrame) -> DataFrame:
+    """Members of every bucket of two texts and more: ``tree``, ``path``, ``node`` and the ``size``.
+
+    Buckets of different trees with the same members are one, that of the first tree.
+    """
+    buckets = (leaves.groupBy("tree", "path").agg(
+        F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .where("size > 1").groupBy("size", "least", "members").agg(F.min(F.struct("tree", "path")).alias("first")))
+    return leaves.join(buckets.select("first.tree", "first.path", "size"), ["tree", "path"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .where(_jaccard("of_a", "of_b") >= similarity).select("a", "b"))
+def _cells(members: DataFrame) -> DataFrame:
+    """One row per member and part that its own part is compared with."""
+    parts = F.ceil(F.col("size") / PART)
+    return (members.select("tree", "path", "node", F.pmod(F.xxhash64("node"), parts).alias("part"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+            .select("tree", "path", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                    "node", "part"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -125,9 +157,9 @@ def group_near_copies(documents: DataFrame, similarity: float = SIMILARITY,
 
     Documents are in one class if a chain of links joins them.  A link holds
     between different texts whose sets of five-word shingles, without regard to
-    letter case, have at least this Jaccard similarity.  Within a large class each
-    text is linked to its neighbours in the forest, not to every member.  ``links``
-    counts those of the document's text; equal texts share a class without a link.  ``first`` marks one
+    letter case, have at least this Jaccard similarity; ``recall`` is the chance that a pair of
+    just this similarity is found.  ``links`` counts all links of the document's text, however
+    large its class is; equal texts share a class without a link.  ``first`` marks one
     document per class.  NULL texts count as empty, and texts without words equal only each other.
     """
     spark = documents.sparkSession
@@ -138,26 +170,24 @@ def group_near_copies(documents: DataFrame, similarity: float = SIMILARITY,
                     .withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Equal texts are one node, named after their first row.
     nodes = settle(signed.groupBy("key").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "nodes")
-    width = 4 * DEPTH
+    width, prefix = 4 * DEPTH, prefix_length(similarity, recall)
     leaves = (signed.where(F.length("signature") > 0).join(nodes.select("node"), F.col("row") == F.col("node"))
               .select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-              .select("tree", F.col("signature").substr(F.col("tree") * width + 1, F.lit(width)).alias("path"),
-                      "node", F.xxhash64("tree", "node").alias("tie")))
-    order = ["tree", "path", "tie"]
-    near = (leaves.repartitionByRange(*order).sortWithinPartitions(*order).select("tree", "path", "node")
-            .mapInPandas(_neighbours(prefix_length(similarity, recall)), "a long, b long"))
-    pairs = settle(near.distinct(), "near-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+              .select("tree", F.col("signature").substr(F.col("tree") * width + 1, F.lit(4 * prefix)).alias("path"),
+                      "node"))
+    members = settle(_buckets(leaves), "near-buckets")
+
+    wanted = members.select("node").distinct().join(nodes, "node")
     fetched = (texts.withColumnRenamed("doc_id", "_id")
                .join(wanted, F.col("_id").eqNullSafe(F.col("doc_id"))).where(F.md5("text") == F.col("key")))
     sets = settle(fetched.select("node", "text").mapInPandas(
-        _shingle_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+        _shingle_sets, "node long, signature binary, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
-    links = settle(_verified(pairs, sets, similarity), "near-links")
-    classes = _components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
-        F.count("*").alias("links"))
+    linked = settle(_cells(members).join(sets, "node").groupBy("tree", "path", "low", "high").applyInPandas(
+        _compare(prefix, similarity), "node long, into long, links long"), "near-links")
+    classes = _components(linked.where("into < node").select(
+        F.col("into").alias("a"), F.col("node").alias("b")).distinct())
+    counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
     classed = (nodes.select("key", "node").join(classes, "node", "left").join(counts, "node", "left")
                .select("key", F.coalesce("component", "node").alias("class_id"),
                        F.coalesce("links", F.lit(0)).cast("long").alias("links")))
