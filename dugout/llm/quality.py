@@ -1,7 +1,7 @@
 """Quality rules: repetition within a document, and lines that a host repeats everywhere.
 
 Lines are normalised and hashed.  A line is boilerplate if more than a given
-share of its host's documents have it; copies of one document count once, so
+share of its host's documents have it; documents with equal texts count once, so
 that a page copied a thousand times isn't taken for a template.  Boilerplate is
 removed, and a document left with next to nothing is rejected.
 """
@@ -39,11 +39,7 @@ def _identity(documents: DataFrame) -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Counts, line hashes and the origin mark of every document, in one pass over the texts.
-
-    ``origin`` is the least hash of the text's word windows: copies and near
-    copies mostly share it, other documents don't.
-    """
+    """Counts, line hashes and the hash of the whole text (``content``) of every document, in one pass."""
     texts = documents.select(
         _identity(documents).alias("row"), "doc_id", F.coalesce("source", F.lit("")).alias("host"),
         F.coalesce("text", F.lit("")).alias("text"))
@@ -67,7 +63,7 @@ def measure(documents: DataFrame) -> DataFrame:
         symbols.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("origin"),
+        F.xxhash64("text").alias("content"),
         F.transform("lines", lambda x: F.struct(
             _line_hash(x).alias("line"), F.size(F.split(F.trim(x), r"[\x20\x09-\x0D]+")).alias("n"))).alias("lines"))
 
@@ -78,15 +74,15 @@ def judge(documents: DataFrame, host_share: float = HOST_SHARE,
 
     ``documents`` has ``doc_id``, ``source`` (the host; NULL is a host of its own)
     and ``text``.  A line is boilerplate above both ``host_share`` of the host's
-    documents and ``host_documents``.  ``boilerplate`` lists the hashes of such
+    different texts and ``host_documents``.  ``boilerplate`` lists the hashes of such
     lines in the document; ``row`` identifies its row.  NULL and empty texts have no words, so they fail.
     """
     measured = settle(measure(documents), "quality")
-    lines = measured.select("host", "origin", F.explode(F.array_distinct(
+    lines = measured.select("host", "content", F.explode(F.array_distinct(
         F.transform("lines", lambda x: x["line"]))).alias("line"))
-    spread = (lines.groupBy("host", "line", "origin").agg(F.lit(1).alias("one"))
+    spread = (lines.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").count().where(F.col("count") > host_documents))
-    hosts = (measured.groupBy("host", "origin").agg(F.lit(1).alias("one"))
+    hosts = (measured.groupBy("host", "content").agg(F.lit(1).alias("one"))
              .groupBy("host").agg(F.count("*").alias("of_host")))
     common = spread.join(hosts, "host").where(
         F.col("count") > F.col("of_host") * host_share).select("host", "line")
