@@ -62,13 +62,14 @@ def revealing_words(texts: DataFrame, entities: DataFrame, copies: DataFrame,
     ``min_texts`` different texts, mostly between different neighbours (else the texts are near
     copies), and if at least the share ``revealing`` of all documents with the word name the entity.
 
-    Returns their places: ``key``, ``start``, ``end``, ``share`` and ``bits``, the
-    information that the word gives about the entity.
+    Returns their places in all texts, also in those that don't name the entity: ``key``, ``start``,
+    ``end``, ``share`` and ``bits``, the information that the word gives about the entity.
     """
     named = entities.distinct()
     spread = named.groupBy("entity").count().where(F.col("count") >= min_texts).select("entity")
     named = settle(named.join(spread, "entity").join(copies, "key"), "named-entities")
-    holders = texts.join(named.select("key").distinct(), "key")
+    holding = named.select("key").distinct()
+    holders = texts.join(holding, "key")
     order = Window.partitionBy("key").orderBy("start")
     places = settle(find_spans(holders, "key", _WORDS).select(
         "key", "start", "end", F.xxhash64(F.lower("match")).alias("word"),
@@ -78,17 +79,22 @@ def revealing_words(texts: DataFrame, entities: DataFrame, copies: DataFrame,
                 .groupBy("entity", "word").agg(F.sum("texts").alias("texts"), F.sum("n").alias("n"),
                                                F.count("*").alias("settings"))
                 .where((F.col("texts") >= min_texts) & (2 * F.col("settings") >= F.col("texts"))))
-    everywhere = (texts.select(F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(F.lower(w))))).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("with_word")))
+    distinct_words = F.explode(F.array_distinct(F.transform(
+        F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(F.lower(w))))).alias("word")
+    everywhere = (texts.select(distinct_words).groupBy("word").agg(F.count("*").alias("with_word")))
     prior = named.groupBy("entity").agg(F.sum("n").alias("with_entity"))
     share = F.col("n") / F.col("with_word")
     total = copies.agg(F.sum("n")).first()[0] or 0
     found = (together.join(everywhere, "word").where(share >= revealing).join(prior, "entity")
-             .select("entity", "word", share.alias("share"),
-                     F.log2(share * F.lit(total) / F.col("with_entity")).alias("bits")))
-    return (places.join(named.select("key", "entity"), "key").join(found, ["entity", "word"])
-            .groupBy("key", "start", "end").agg(F.max("share").alias("share"), F.max("bits").alias("bits")))
+             .select("word", share.alias("share"), F.log2(share * F.lit(total) / F.col("with_entity")).alias("bits"))
+             .groupBy("word").agg(F.max("share").alias("share"), F.max("bits").alias("bits")))
+    found = settle(found, "revealing-words")
+    others = texts.join(holding, "key", "left_anti")
+    hinted = others.select("key", distinct_words).join(found.select("word"), "word").select("key").distinct()
+    elsewhere = find_spans(others.join(hinted, "key"), "key", _WORDS).select(
+        "key", "start", "end", F.xxhash64(F.lower("match")).alias("word"))
+    return (places.select("key", "start", "end", "word").unionByName(elsewhere).join(found, "word")
+            .select("key", "start", "end", "share", "bits"))
 
 
 def find_personal_data(documents: DataFrame, **limits) -> DataFrame:
