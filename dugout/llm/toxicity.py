@@ -9,7 +9,7 @@ the text gets the highest score.  Training and scoring run in numpy.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from dugout.session import ship_package
 
-WINDOW, STRIDE = 24, 20
-HIDDEN, WIDTH, TRIPLES, LETTERS = 8, 8, 1 << 13, 14
+WINDOW = 24
+HIDDEN, WIDTH, TRIPLES = 8, 8, 1 << 13
 #: Most training documents per label, and the longest text among them.
 SAMPLE, SAMPLE_CHARS = 2000, 20_000
 CACHED_WORDS = 400_000
@@ -31,12 +31,13 @@ def _clean(word: str) -> str:
 
 
 def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed letter triples of the words' first letters, and which of them exist."""
-    text = np.array(["^" + w[:LETTERS - 2] + "$" for w in words] or [""], dtype=f"U{LETTERS}")
-    codes = text.view(np.uint32).reshape(len(text), LETTERS)[:len(words)].astype(np.uint64)
-    mixed = codes[:, :-2] * np.uint64(0x9E3779B1) + codes[:, 1:-1] * np.uint64(0x85EBCA77) + (
-        codes[:, 2:] * np.uint64(0xC2B2AE3D))
-    return ((mixed ^ mixed >> np.uint64(15)) % np.uint64(TRIPLES)).astype(np.int64), codes[:, 2:] > 0
+    """Hashed letter triples of whole words, one after the other, and the number of them in each word."""
+    codes = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    count = np.array([len(w) for w in words], np.int64)
+    first = np.arange(count.sum()) + 2 * np.repeat(np.arange(len(words)), count)
+    mixed = codes[first] * np.uint64(0x9E3779B1) + codes[first + 1] * np.uint64(0x85EBCA77) + (
+        codes[first + 2] * np.uint64(0xC2B2AE3D))
+    return ((mixed ^ mixed >> np.uint64(15)) % np.uint64(TRIPLES)).astype(np.int64), count
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -64,11 +65,13 @@ class Network:
 
     def embed(self, words: list[str]) -> tuple[np.ndarray, tuple]:
         own = np.array([self.vocabulary.get(w, -1) for w in words], dtype=np.int64)
-        triples, real = _triples(words)
-        count = np.maximum(real.sum(axis=1, keepdims=True), 1)
-        letters = (self.p["triple"][triples] * real[:, :, None]).sum(axis=1) / count
+        triples, count = _triples(words)
+        letters, some = np.zeros((len(words), WIDTH), np.float32), count > 0
+        if some.any():
+            first = (np.cumsum(count) - count)[some]
+            letters[some] = np.add.reduceat(self.p["triple"][triples], first, axis=0) / count[some, None]
         known = (own >= 0)[:, None]
-        return np.hstack([self.p["word"][own] * known, letters]).astype(np.float32), (own, triples, real / count)
+        return np.hstack([self.p["word"][own] * known, letters]).astype(np.float32), (own, triples, count)
 
     def inputs(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Gate inputs of each word for both directions, and a last row for the padding."""
@@ -127,19 +130,31 @@ class Network:
             g[f"add_{way}"] += into.sum(axis=0)
             np.add.at(d_vectors, windows[:, t], into @ self.p[f"in_{way}"].T)
             carried[way] = dh * z + own @ self.p[f"own_{way}"].T
-        own, triples, share = parts
+        own, triples, count = parts
         known = own >= 0
         np.add.at(g["word"], own[known], d_vectors[:-1][known, :WIDTH])
-        np.add.at(g["triple"], triples, d_vectors[:-1, None, WIDTH:] * share[:, :, None])
+        np.add.at(g["triple"], triples, np.repeat(d_vectors[:-1, WIDTH:] / np.maximum(count, 1)[:, None], count, axis=0))
         return g
 
 
-def cut_windows(words: np.ndarray) -> np.ndarray:
-    """All overlapping windows of a text, at least one."""
-    starts = np.arange(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
-    padded = np.full(starts[-1] + WINDOW, -1, np.int64)
-    padded[:len(words)] = words
-    return padded[starts[:, None] + np.arange(WINDOW)]
+def cut_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A window from every word on that has enough words after it; a shorter text is one window.
+
+    Returns the words of all texts in a row, -1 past the end of a short text, then the start of every window
+    in that row and the number of its text.
+    """
+    sizes = np.array([max(len(t), WINDOW) for t in texts])
+    offsets, count = np.cumsum(sizes) - sizes, sizes - WINDOW + 1
+    row = np.full(sizes.sum(), -1, np.int64)
+    for at, text in zip(offsets, texts):
+        row[at:at + len(text)] = text
+    owner = np.repeat(np.arange(len(texts)), count)
+    return row, np.arange(len(owner)) + (WINDOW - 1) * owner, owner
+
+
+def _by_window(score: Callable[[np.ndarray], np.ndarray], row: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.concatenate([score(row[starts[i:i + 4096, None] + np.arange(WINDOW)])
+                           for i in range(0, len(starts), 4096)])
 
 
 def train(texts: list[str], labels: list[int], rounds: int = 2, epochs: int = 4, seed: int = 7) -> Network:
@@ -157,20 +172,25 @@ def train(texts: list[str], labels: list[int], rounds: int = 2, epochs: int = 4,
                      for w in words] + [0.0])
     net = Network([w for w in words if found[0][w] + found[1][w] >= 5], seed)
     number = {w: i for i, w in enumerate(words)}
-    windows = [cut_windows(np.array([number[w] for w in s], np.int64)) for s in split]
-    owner = np.repeat(np.arange(len(texts)), [len(w) for w in windows])
-    windows, truth = np.vstack(windows), np.array(labels)[owner]
+    row, starts, owner = cut_windows([np.array([number[w] for w in s], np.int64) for s in split])
+    truth = np.array(labels)[owner]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
-    step, scores = 0, lean[windows].max(axis=1)
-    for _ in range(rounds):
+    step = 0
+    for nth in range(rounds):
+        if nth:
+            gates = net.inputs(net.embed(words)[0])
+            scores = _by_window(lambda w: net.forward(gates, w), row, starts)
+        else:
+            scores = _by_window(lambda w: lean[w].max(axis=1), row, starts)
         order = np.lexsort((-scores, owner))
         top = order[np.r_[True, owner[order][1:] != owner[order][:-1]]]
         calm = rng.permutation(np.flatnonzero(truth == 0))[:2 * len(texts)]
         chosen = np.concatenate([top, calm])
         for _ in range(epochs):
             for at in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 128)):
-                used, local = np.unique(windows[at], return_inverse=True)
-                local = local.reshape(windows[at].shape) - (used[0] < 0)
+                windows = row[starts[at, None] + np.arange(WINDOW)]
+                used, local = np.unique(windows, return_inverse=True)
+                local = local.reshape(windows.shape) - (used[0] < 0)
                 vectors, parts = net.embed([words[i] for i in used if i >= 0])
                 step += 1
                 for k, g in net.gradients(vectors, parts, local, truth[at]).items():
@@ -178,8 +198,6 @@ def train(texts: list[str], labels: list[int], rounds: int = 2, epochs: int = 4,
                     mean += 0.1 * (g - mean)
                     square += 0.001 * (g * g - square)
                     net.p[k] -= 0.01 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-        gates = net.inputs(net.embed(words)[0])
-        scores = np.concatenate([net.forward(gates, windows[i:i + 4096]) for i in range(0, len(windows), 4096)])
     return net
 
 
@@ -209,11 +227,9 @@ class Scorer:
         new = set().union(*split) - self.rows.keys()
         if new:
             self._learn(list(new))
-        windows = [cut_windows(np.fromiter(map(self.rows.__getitem__, s), np.int64, len(s))) for s in split]
-        first = np.cumsum([0, *map(len, windows)])[:-1]
-        windows = np.vstack(windows)
-        logits = np.concatenate([self.net.forward(self.gates, windows[i:i + 1024])
-                                 for i in range(0, len(windows), 1024)])
+        row, starts, owner = cut_windows([np.fromiter(map(self.rows.__getitem__, s), np.int64, len(s)) for s in split])
+        first = np.searchsorted(owner, np.arange(len(texts)))
+        logits = _by_window(lambda w: self.net.forward(self.gates, w), row, starts)
         return _sigmoid(np.maximum.reduceat(logits.astype(np.float64), first))
 
 
@@ -226,8 +242,8 @@ def score_texts(documents: DataFrame, net: Network) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 100):
+                part = batch.iloc[at:at + 100]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "score": scorer.scores(part["text"].tolist())})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
