@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, disclosure, language_model, near_copies, packing, passages, quality, secrets, toxicity
+from dugout.llm import (decontamination, disclosure, language_model, near_copies, packing, passages, quality,
+                        ranked_search, records, secrets, toxicity)
 from dugout.llm.spans import span_list
+from dugout.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +98,19 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that a document shares with another."""
     return passages.find_repeats(_table(spark, data_dir, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def write_token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids to record files, then read the files back.
+
+    Ids are reduced to their number and a checksum; ``records.read_records`` has them.
+    """
+    folder = new_run_dir(spark, "token-records")
+    index = records.write_records(_table(spark, data_dir, "documents"), folder,
+                                  f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return records.summarise(records.read_records(index, folder))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -37,7 +38,6 @@ class WordEncoder(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.stems: dict[str, bytes] = {}
         self.letters = _ByteLetters()
@@ -92,6 +92,13 @@ def _packed(ids: list[int]) -> bytes:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
+def encoder(tokenizer_path: str, vocabulary: Broadcast) -> WordEncoder:
+    """The encoder of this worker process, made on first use from the vocabulary file's broadcast text."""
+    if tokenizer_path not in _ENCODERS:
+        _ENCODERS[tokenizer_path] = WordEncoder(vocabulary.value)
+    return _ENCODERS[tokenizer_path]
+
+
 def tokenize(documents: DataFrame, tokenizer_path: str, window: int = 2048,
              end_id: int = 1) -> DataFrame:
     """Token ids of every document, closed by ``end_id`` and cut into full windows.
@@ -108,15 +115,13 @@ def tokenize(documents: DataFrame, tokenizer_path: str, window: int = 2048,
     end, size = _packed([end_id]), 4 * window
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _ENCODERS.get(tokenizer_path)
-        if encoder is None:
-            encoder = _ENCODERS[tokenizer_path] = WordEncoder(vocabulary.value)
+        words = encoder(tokenizer_path, vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = []
                 part = batch.iloc[at:at + 1000]
                 for doc_id, text in zip(part["doc_id"].array, part["text"].array):
-                    ids = encoder.text_ids(text) + end
+                    ids = words.text_ids(text) + end
                     rows += [(doc_id, i // 4, min(size, len(ids) - i) // 4, len(ids) // 4,
                               ids[i:i + size]) for i in range(0, len(ids), size)]
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
