@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.plans import (
     attendance,
     batting,
+    careers,
     college,
     curation,
     decades,
     earnings,
     fielding,
+    forecast,
     graph,
     halloffame,
     managers,
@@ -429,3 +431,43 @@ def record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'reconciliation')}/rows"
     records.record_reconciliation(_t(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.teammate_distance(_t(spark, data_dir))
+
+
+def next_season_wins_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.next_season_wins_forecast(_t(spark, data_dir))
+
+
+def similar_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.similar_careers(_t(spark, data_dir))
+
+
+def era_adjusted_batting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batting.era_adjusted_batting(_t(spark, data_dir))
+
+
+def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.winning_streaks(_t(spark, data_dir))
+
+
+def scoring_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decades.scoring_eras(_t(spark, data_dir))
+
+
+def career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.career_survival(_t(spark, data_dir))
+
+
+def title_attendance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attendance.title_attendance_effect(_t(spark, data_dir))
+
+
+def hand_success_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pitching.hand_success_interval(_t(spark, data_dir))
+
+
+def likely_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.likely_same_person(_t(spark, data_dir))

@@ -8,15 +8,22 @@ from dugout.operators.change import change_summary, next_period_change
 from dugout.operators.cohorts import cohort_rollup
 from dugout.operators.components import connected_components
 from dugout.operators.correlation import grouped_correlation
+from dugout.operators.eras import split_eras
 from dugout.operators.extremes import rank_within, rows_at_extreme
 from dugout.operators.leaders import leader_conversion, top_and_bottom
 from dugout.operators.membership import covers_all, ever_flagged, not_in
+from dugout.operators.neighbours import nearest_neighbours
+from dugout.operators.paths import link_distance
+from dugout.operators.ranges import range_totals
+from dugout.operators.ranks import rank_in_ranges
 from dugout.operators.rates import bucketed_rate, category_totals, success_rate
 from dugout.operators.shares import cooccurrence_shares
+from dugout.operators.typos import one_typo_apart
 
 __all__ = [
     "bucketed_rate", "category_totals", "change_summary", "cohort_rollup",
     "connected_components", "cooccurrence_shares", "covers_all", "ever_flagged",
-    "grouped_correlation", "leader_conversion", "next_period_change", "not_in",
-    "rank_within", "rows_at_extreme", "success_rate", "top_and_bottom",
+    "grouped_correlation", "leader_conversion", "link_distance", "nearest_neighbours",
+    "next_period_change", "not_in", "one_typo_apart", "range_totals", "rank_in_ranges",
+    "rank_within", "rows_at_extreme", "split_eras", "success_rate", "top_and_bottom",
 ]

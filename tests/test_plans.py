@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dugout import jobs
 
-NO_PYTHON = {"namesake_groups"}
+NO_PYTHON = {"namesake_groups", "likely_same_person"}  # names need Unicode normalisation
 SKIP = {"ingest_records", "salary_restatement_merge", "season_report_run",
         "data_quality_report", "orphan_reference_check", "teammate_components",
         "live_team_home_runs", "hall_of_fame_induction_model"}
@@ -52,6 +52,12 @@ def test_no_cartesian_or_row_python(spark, root, name):
     assert _unpartitioned_windows(plan) == []
 
 
+@pytest.mark.parametrize("name", ["roster_sizes", "college_players_by_state", "franchise_name_history",
+                                  "manager_career_records", "utility_players"])
+def test_distinct_counts_do_not_multiply_rows(spark, root, name):
+    assert "Expand" not in _plan(getattr(jobs, name)(spark, f"{root}/sf0.001"))
+
+
 def test_unpartitioned_window_is_detected(spark):
     df = spark.range(4).withColumn("g", F.col("id") % 2)
     assert _unpartitioned_windows(_plan(df.withColumn("r", F.rank().over(Window.orderBy("id")))))
