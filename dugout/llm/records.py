@@ -7,7 +7,8 @@ A file is a run of records without a header.  Each record is framed as
     data
     checksum of the data    4 bytes
 
-with the document's id and its token ids as data.  Checksums are CRC-32,
+with the document's id, the bytes per token id (two if all fit) and the ids as
+data.  Checksums are CRC-32,
 rotated and shifted by a constant: a checksum stored inside checksummed data
 would else often check itself.  The index is a Parquet table with the file and
 offset of every record, so that readers can fetch records in any order.
@@ -38,7 +39,7 @@ FETCH_BYTES = 8 << 20
 MASK = 0xA282EAD8
 
 INDEX = "file string, offset long, length long"
-_HEAD, _SUM, _ID = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?q")
+_HEAD, _SUM, _ID = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?qB")
 
 
 class DamagedRecord(ValueError):
@@ -51,13 +52,17 @@ def masked_checksum(data: bytes) -> int:
 
 
 def pack(doc_id: int | None, ids: bytes) -> bytes:
-    return frame(_ID.pack(doc_id is not None, doc_id or 0) + ids)
+    """The framed record of a document and its ids (little-endian unsigned 32-bit)."""
+    numbers = np.frombuffer(ids, "<u4")
+    width = 2 if numbers.max(initial=0) < 1 << 16 else 4
+    return frame(_ID.pack(doc_id is not None, doc_id or 0, width) + numbers.astype(f"<u{width}").tobytes())
 
 
 def unpack(record: memoryview) -> tuple[bool, int, bytes]:
-    """Whether the record has an id, the id, and the token ids."""
+    """Whether the record has an id, the id, and the token ids as 32-bit numbers."""
     data = unframe(record)
-    return *_ID.unpack(data[:_ID.size]), bytes(data[_ID.size:])
+    known, doc_id, width = _ID.unpack(data[:_ID.size])
+    return known, doc_id, np.frombuffer(data[_ID.size:], f"<u{width}").astype("<u4").tobytes()
 
 
 def frame(data: bytes) -> bytes:

@@ -44,6 +44,12 @@ def test_empty_table(spark, scratch):
     assert records.summarise(records.read_records(index, f"{scratch}/r")).count() == 0
 
 
+@pytest.mark.parametrize("ids", [[], [0, 65535], [1, 65536, 2 ** 32 - 1]])
+def test_ids_of_any_size(ids):
+    data = np.array(ids, "<u4").tobytes()
+    assert records.unpack(memoryview(records.pack(None, data))) == (False, 0, data)
+
+
 @pytest.mark.parametrize("at", [0, 9, 15, -1])
 def test_every_damaged_byte_is_noticed(at):
     record = bytearray(records.pack(5, b"abcdefgh"))
