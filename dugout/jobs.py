@@ -35,7 +35,7 @@ from dugout.plans import (
 )
 from dugout.session import curated_root, new_run_dir
 from dugout.sources import TableSet
-from dugout.sources.store import CuratedStore
+from dugout.sources.curated import CuratedTables
 from dugout.streaming import live_totals
 
 
@@ -311,9 +311,7 @@ def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the orphan rows, with their table names, then returns the counts
     per checked table computed from the written rows."""
     t = _t(spark, data_dir)
-    out = f"{new_run_dir(spark, 'orphans')}/rows"
-    quality.orphan_rows(t).write.parquet(out)
-    return quality.orphan_counts(spark.read.parquet(out), quality.checked_table_rows(t))
+    return quality.orphan_counts(quality.write_orphans(t, new_run_dir(spark, "orphans")), quality.checked_table_rows(t))
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,8 +322,8 @@ def distinct_players_per_season_approx(spark: SparkSession, data_dir: str) -> Da
     return graph.distinct_players_per_season_approx(_t(spark, data_dir))
 
 
-def _store(spark: SparkSession, data_dir: str) -> CuratedStore:
-    return CuratedStore(spark, curated_root(spark, data_dir))
+def _store(spark: SparkSession, data_dir: str) -> CuratedTables:
+    return CuratedTables(spark, curated_root(spark, data_dir))
 
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,10 +332,10 @@ def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _curated(spark: SparkSession, data_dir: str,
-             tables: tuple[str, ...] = curation.RECORD_TABLES) -> CuratedStore:
-    """The curated store of ``data_dir``; tables not yet published are ingested first."""
+             tables: tuple[str, ...] = curation.RECORD_TABLES) -> CuratedTables:
+    """The curated tables of ``data_dir``; tables not yet published are ingested first."""
     store = _store(spark, data_dir)
-    missing = tuple(name for name in tables if name not in store.published_tables())
+    missing = tuple(name for name in tables if not store.is_written("published", name))
     if missing:
         curation.ingest_records(TableSet(spark, data_dir, every_file=True), store, tables=missing)
     return store
@@ -353,8 +351,8 @@ def salary_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appends the season in ``season_deliveries`` to the curated tables, or goes on
-    where a stopped run left off; returns the published rows per table."""
+    """Appends the season in ``season_deliveries`` to the curated tables; after a stop,
+    run it again.  Returns the published rows per table."""
     store = _curated(spark, data_dir)
     delivery = curation.delivered_season(spark.read.parquet(f"{data_dir.rstrip('/')}/season_deliveries.parquet"))
     season = delivery.teams.agg({"yearid": "max"}).first()[0]
@@ -365,7 +363,7 @@ def late_fielding_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies ``fielding_changes`` to the curated fielding table and returns the
     republished totals of the seasons they touch."""
     store = _curated(spark, data_dir, ("fielding",))
-    if "fielding_totals" not in store.published_tables():
+    if not store.is_written("published", "fielding_totals"):
         curation.publish_fielding_totals(store)
     return curation.apply_late_fielding(store, _t(spark, data_dir).changes("fielding_changes", "fielding"))
 
@@ -391,7 +389,7 @@ def live_team_home_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{curated_root(spark, data_dir)}-live-totals"
     # As a pattern, the path may name a file or a folder of files.
     return live_totals.live_team_home_runs(spark, f"{data_dir.rstrip('/')}/{{batting.parquet}}",
-                                           CuratedStore(spark, f"{root}/store"), f"{root}/progress")
+                                           f"{root}/tables", f"{root}/progress")
 
 
 def hall_of_fame_induction_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from dugout.plans import (
     attendance,
     batting,
+    careers,
     college,
     decades,
     earnings,
     fielding,
+    forecast,
     graph,
     halloffame,
     managers,
@@ -26,7 +27,7 @@ from dugout.plans import (
     titles,
 )
 from dugout.sources import TableSet
-from dugout.sources.store import ALL_SEASONS, CuratedStore
+from dugout.sources.curated import finished
 
 # The analyses of the report, by the name of the table each one writes.
 ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
@@ -95,40 +96,42 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "orphan_reference_check": quality.orphan_reference_check,
     "teammate_components": graph.teammate_components,
     "distinct_players_per_season_approx": graph.distinct_players_per_season_approx,
+    "pitcher_success_by_hand": pitching.pitcher_success_by_hand,
+    "hand_success_interval": pitching.hand_success_interval,
+    "fewest_wins_in_title_season": titles.fewest_wins_in_title_season,
+    "best_base_stealers": batting.best_base_stealers,
+    "era_adjusted_batting": batting.era_adjusted_batting,
+    "college_alumni_pay": earnings.college_alumni_pay,
+    "attendance_win_correlation_by_season": attendance.attendance_win_correlation_by_season,
+    "title_attendance_effect": attendance.title_attendance_effect,
+    "next_season_wins_forecast": forecast.next_season_wins_forecast,
+    "winning_streaks": standings.winning_streaks,
+    "scoring_eras": decades.scoring_eras,
+    "career_survival": careers.career_survival,
+    "similar_careers": careers.similar_careers,
+    "teammate_distance": graph.teammate_distance,
+    "likely_same_person": people.likely_same_person,
 }
 
-REPORT_INDEX = T.StructType([
-    T.StructField("analysis", T.StringType()),
-    T.StructField("path", T.StringType()),
-])
-
 
 def season_report_run(tables: TableSet, out_dir: str,
                       analyses: dict[str, Callable[[TableSet], DataFrame]] | None = None,
                       parallel: int = 4, label: str = "report") -> DataFrame:
-    """Run each analysis on ``tables`` and publish its result as its own table
-    under ``out_dir``.
+    """Run each analysis on ``tables`` and write its result as its own table to ``out_dir/label``.
 
-    Results are published through a :class:`CuratedStore`, each analysis
-    committed as soon as it is written and tagged with ``label``.  A rerun
-    with the same ``label`` (give one that identifies the input, such as the
-    input store's fingerprint) skips the analyses already published, so a
-    report stopped part way resumes with the ones left; a new label
-    republishes everything.  Each analysis is its own Spark job; results that
-    must be ordered are written in order.  Up to ``parallel`` analyses run at
-    once, so the many small ones share the cluster instead of queueing behind
-    each other.  Returns an index of the published tables (analysis, path),
-    in the order of ``analyses``.
+    ``label`` names the input, such as the fingerprint of the curated tables.  Results that were finished under the
+    same label are not computed again, so a report that was stopped goes on with the ones left.  Up to ``parallel``
+    analyses run at once, so the many small ones share the cluster instead of queueing behind each other.  Returns an
+    index of the written tables (analysis, path), in the order of ``analyses``.
     """
     chosen = analyses or ANALYSES
-    store = CuratedStore(tables.spark, out_dir)
 
     def one(item: tuple[str, Callable[[TableSet], DataFrame]]) -> tuple[str, str]:
         name, analysis = item
-        if store.committed_labels(name).get(ALL_SEASONS) != label:
-            store.write(name, analysis(tables), None, label, count=False)
-        return name, store.location(name)
+        path = f"{out_dir.rstrip('/')}/{label}/{name}"
+        if not finished(tables.spark, path):
+            analysis(tables).write.mode("overwrite").parquet(path)
+        return name, path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        index = list(pool.map(one, chosen.items()))
-    return tables.spark.createDataFrame(index, REPORT_INDEX)
+        return tables.spark.createDataFrame(list(pool.map(one, chosen.items())), "analysis string, path string")

@@ -8,8 +8,10 @@ dropped, so every job sees exactly the declared columns in declared order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,6 +39,27 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, name: str, files: list[str]) -> None:
+    """Raise :class:`SchemaMismatch` if any file of a table lacks a declared column.
+
+    Read together, such a file would give NULL in that column.  Footers are read in parallel tasks.
+    """
+    declared = set(SCHEMAS[name].names)
+
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for uri in batch["file"]:
+                filesystem, path = fs.FileSystem.from_uri(uri)
+                missing = declared - {c.lower() for c in parquet.read_schema(path, filesystem=filesystem).names}
+                if missing:
+                    yield pd.DataFrame({"file": [uri], "missing": [", ".join(sorted(missing))]})
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    found = listed.mapInPandas(lacking, "file string, missing string").first()
+    if found:
+        raise SchemaMismatch(f"table {name}: missing column {found.missing} in {found.file}")
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Check ``df`` against the declaration of ``name`` and project it onto it."""
     declared = SCHEMAS[name]
@@ -79,7 +102,11 @@ class TableSet:
         return f"{self.root}/{name}.parquet"
 
     def _stored(self, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", self.every_file).parquet(self.path(name))
+        df = self.spark.read.option("mergeSchema", self.every_file).parquet(self.path(name))
+        files = df.inputFiles() if self.every_file else []
+        if len(files) > 1:
+            check_files(self.spark, name, files)
+        return df
 
     def changes(self, table: str, name: str) -> DataFrame:
         """Later rows of record table ``name``, numbered in the order of their ``arrival``."""

@@ -1,59 +1,49 @@
 """Running home-run and player totals per team-season while batting rows stream in.
 
-Every micro-batch adds its rows to the published totals per player, then
-totals the seasons it touched per team.  Both tables are published by one
-commit that also names the batch, so a batch that is run again after a failure
-changes nothing, and readers see team totals that are right after every batch.
-Progress (files read) lives in the checkpoint folder: a restart goes on after
-the last finished batch and never reads a file twice.
+A player's stint in a season is one row, however often it is delivered.  Every
+micro-batch puts its rows in place of stored ones of the same stint and then
+totals the seasons it touched, so running a batch again, or receiving its rows a
+second time, changes nothing.  Which files were read is kept by Structured
+Streaming in its own checkpoint, from which a restart goes on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dugout.sources import SCHEMAS
-from dugout.sources.store import ALL_SEASONS, CuratedStore
+from dugout.sources.curated import finished, replace_folders
 
-TEAMS = "live_team_home_runs"
-PLAYERS = "live_player_home_runs"
-PROGRESS = "live_batches"
-_COUNTS = [T.StructField("hr", T.LongType()), T.StructField("stints", T.LongType())]
-_TEAM = [T.StructField("season", T.IntegerType()), T.StructField("yearid", T.IntegerType()),
-         T.StructField("teamid", T.StringType())]
-TEAM_TOTALS = T.StructType([*_TEAM, *_COUNTS, T.StructField("players", T.LongType())])
-PLAYER_TOTALS = T.StructType([*_TEAM, T.StructField("playerid", T.StringType()), *_COUNTS])
+STINT = ["playerid", "yearid", "stint"]
+STINTS = "playerid string, stint int, teamid string, hr int, yearid int"
+TOTALS = "teamid string, hr long, stints long, players long, yearid int"
 
 
-def add_batch(store: CuratedStore, rows: DataFrame, batch_id: int) -> None:
-    """Add batting rows to the published totals, unless this batch already did."""
-    done = store.committed_labels(PROGRESS).get(ALL_SEASONS)
-    if done is not None and int(done) >= batch_id:
+def _of_seasons(rows: DataFrame, seasons: list[int]) -> DataFrame:
+    return rows.where(F.coalesce("yearid", F.lit(0)).isin(*seasons))
+
+
+def add_batch(rows: DataFrame, out: str) -> None:
+    """Put batting rows into the stored stints under ``out`` and total their seasons anew."""
+    spark = rows.sparkSession
+    seasons = [r[0] for r in rows.select(F.coalesce("yearid", F.lit(0))).distinct().collect()]
+    if not seasons:
         return
-    # Rows without a season are stored as season 0.
-    season = F.coalesce("yearid", F.lit(0)).alias("season")
-    player = ["season", "yearid", "teamid", "playerid"]
-    added = rows.select("*", season).groupBy(*player).agg(
-        F.sum("hr").alias("hr"), F.count("*").alias("stints"))
-    with store.batch():
-        seasons = [r.season for r in rows.select(season).distinct().collect()]
-        touched = F.col("season").isin(*seasons)
-        if PLAYERS in store.published_tables():
-            known = store.read(PLAYERS, PLAYER_TOTALS, "season").where(touched)
-            added = added.unionByName(known).groupBy(*player).agg(
-                F.sum("hr").alias("hr"), F.sum("stints").alias("stints"))
-        store.write(PLAYERS, added, "season", seasons=seasons)
-        players = store.read(PLAYERS, PLAYER_TOTALS, "season").where(touched)
-        store.write(TEAMS, players.groupBy("season", "yearid", "teamid").agg(
-            F.sum("hr").alias("hr"), F.sum("stints").alias("stints"),
-            F.count("playerid").alias("players")), "season", seasons=seasons)
-        store.mark(PROGRESS, str(batch_id))
+    both = rows.withColumn("new", F.lit(True))
+    if finished(spark, f"{out}/stints"):
+        known = _of_seasons(spark.read.schema(STINTS).parquet(f"{out}/stints"), seasons)
+        both = both.unionByName(known.withColumn("new", F.lit(False)))
+    latest = both.groupBy(*STINT).agg(F.max_by(F.struct("teamid", "hr"), F.struct("new", "teamid", "hr")).alias("row"))
+    replace_folders(latest.select(*STINT, "row.*"), "yearid", f"{out}/stints")
+    stints = _of_seasons(spark.read.schema(STINTS).parquet(f"{out}/stints"), seasons)
+    totals = stints.groupBy("yearid", "teamid").agg(
+        F.sum("hr").alias("hr"), F.count("*").alias("stints"), F.count_distinct("playerid").alias("players"))
+    replace_folders(totals, "yearid", f"{out}/totals")
 
 
-def live_team_home_runs(spark: SparkSession, source: str, store: CuratedStore,
-                        checkpoint: str, batch_bytes: int = 64 << 30) -> DataFrame:
+def live_team_home_runs(spark: SparkSession, source: str, out: str, checkpoint: str,
+                        batch_bytes: int = 64 << 30) -> DataFrame:
     """Run the stream over every file now in ``source`` and return the totals.
 
     ``source`` is a Parquet file, a folder of them, or a pattern.  The stream
@@ -61,13 +51,14 @@ def live_team_home_runs(spark: SparkSession, source: str, store: CuratedStore,
     pick up new files from where it stopped.
     """
     rows = (spark.readStream.schema(SCHEMAS["batting"]).option("maxBytesPerTrigger", batch_bytes)
-                 .parquet(source).select("yearid", "teamid", "playerid", "hr"))
-    query = (rows.writeStream.foreachBatch(lambda batch, batch_id: add_batch(store, batch, batch_id))
+                 .parquet(source).select(*STINT, "teamid", "hr"))
+    query = (rows.writeStream.foreachBatch(lambda batch, _: add_batch(batch, out))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if TEAMS not in store.published_tables():
-        return spark.createDataFrame([], TEAM_TOTALS).drop("season")
-    return store.read(TEAMS, TEAM_TOTALS, "season").drop("season")
+    columns = ("yearid", "teamid", "hr", "stints", "players")
+    if not finished(spark, f"{out}/totals"):
+        return spark.createDataFrame([], TOTALS).select(*columns)
+    return spark.read.schema(TOTALS).parquet(f"{out}/totals").select(*columns)
 
 
 # The totals the stream must reach once every row has arrived.

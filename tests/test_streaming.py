@@ -7,7 +7,6 @@ import os
 import shutil
 import tempfile
 
-from dugout.sources.store import CuratedStore
 from dugout.streaming import live_team_home_runs
 from tests.build import frame
 
@@ -30,15 +29,13 @@ def test_restart_counts_every_row_once(spark, scratch):
                                    ("e", None, 1, "T", 1)]]
     _deliver(spark, src, "d1", rows[:2])
     _deliver(spark, src, "d2", rows[2:3])
-    store = CuratedStore(spark, os.path.join(scratch, "out"))
-    ck = os.path.join(scratch, "ck")
+    store, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     live_team_home_runs(spark, src, store, ck, batch_bytes=1)
     _deliver(spark, src, "d3", rows[3:])
-    again = CuratedStore(spark, os.path.join(scratch, "out"))
-    out = live_team_home_runs(spark, src, again, ck, batch_bytes=1)
+    _deliver(spark, src, "d4", rows[1:4])  # rows that came before
+    out = live_team_home_runs(spark, src, store, ck, batch_bytes=1)
     got = sorted((tuple(r) for r in out.collect()), key=str)
     assert got == [(1999, "T", 4, 1, 1), (2000, "T", 8, 3, 2), (2000, "U", 2, 1, 1),
                    (2001, "T", 1, 1, 1), (None, "T", 1, 1, 1)]
-    rerun = live_team_home_runs(spark, src, CuratedStore(spark, os.path.join(scratch, "out")),
-                                ck, batch_bytes=1)
+    rerun = live_team_home_runs(spark, src, store, ck, batch_bytes=1)
     assert sorted((tuple(r) for r in rerun.collect()), key=str) == got
