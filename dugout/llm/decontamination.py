@@ -18,14 +18,14 @@ MIN_LITERAL = 4
 MIN_COVERED = 0.5
 #: Windows of one alignment (20 running words) that are a leak however long the item is.
 MIN_RUN = 13
-#: Benchmark windows up to this number (about 100 bytes each) are sent to every executor.
-BROADCAST_WINDOWS = 1_000_000
+#: Benchmark windows up to this number (with their words and values under 1 KB each) are sent to every executor.
+BROADCAST_WINDOWS = 50_000
 
 _NUMBER = r"[$€£]?[0-9]+(?:[.,:/][0-9]+)*%?"
 _WORD = r"[\p{L}\p{M}]+"
 _NAME, _VALUE, _UNIT = "\x01", "\x02", "\x03"
 #: Names by form: within a sentence only, and every capitalised word.
-_NAMES = (r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}+")
+_NAMES = (r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}\p{M}]++", r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]++")
 _UNITS = ("km", "m", "cm", "mm", "mi", "miles", "ft", "feet", "inches", "kg", "g", "mg", "lb", "pounds",
           "l", "ml", "litres", "liters", "gallons", "s", "sec", "seconds", "min", "minutes", "h", "hours",
           "days", "weeks", "months", "years", "mph", "euros", "dollars", "cents", "percent", "degrees")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dugout.llm import (decontamination, disclosure, language_model, near_copies, packing, passages, quality,
                         ranked_search, records, secrets, toxicity)
 from dugout.llm.spans import span_list
-from dugout.session import new_run_dir
+from dugout.session import curated_root, new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +31,12 @@ def pack_documents(spark: SparkSession, data_dir: str,
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document, with a count per basic kind and all spans as text."""
-    findings, _ = secrets.scan_versions(_table(spark, data_dir, "documents"))
+    """Secrets in every document, with a count per basic kind and all spans as text.
+
+    The ledger of texts scanned lasts beside the curated tables, so a later call scans only new texts and rules.
+    """
+    findings = secrets.scan_with_lasting_ledger(_table(spark, data_dir, "documents"),
+                                                f"{curated_root(spark, data_dir)}-secret-ledger")
     return _span_report(findings, ("assign", "access", "hex"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm.spans import Rule, find_spans, redact
 from dugout.llm.storage import settle
+from dugout.sources.curated import finished
 
 _ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
              r"([A-Za-z0-9+/_.=-]+)")
@@ -31,7 +32,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
                         r"(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?", r"PRIVATE KEY-----"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", r"\.eyJ"),
-    Rule("url_login", r"(?<=://)[^\s:/@]{1,80}:[^\s:/@]{1,80}(?=@)", r"://[^\s/@]{3,161}@"),
+    Rule("url_login", r"(?<=://)[^\s:/@]++:[^\s:/@]++(?=@)", r"://[^\s/@]{3,}+@", version=2),
 )
 
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
@@ -39,15 +40,31 @@ SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
                   rules: Sequence[Rule] = RULES) -> tuple[DataFrame, DataFrame]:
+    """Findings in ``versions``, and the ledger with the new scans added; see :func:`scan_unseen`."""
+    findings, scanned = scan_unseen(versions, ledger, rules)
+    return findings, scanned if ledger is None else ledger.select("blob", "rules", "spans").unionByName(scanned)
+
+
+def scan_with_lasting_ledger(versions: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Findings in ``versions``; the ledger is read from ``path`` and extended there, for the next call to go on from."""
+    spark = versions.sparkSession
+    ledger = spark.read.parquet(path) if finished(spark, path) else None
+    findings, scanned = scan_unseen(versions, ledger, rules)
+    scanned.write.mode("append").parquet(path)
+    return findings
+
+
+def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None,
+                rules: Sequence[Rule] = RULES) -> tuple[DataFrame, DataFrame]:
     """Scan the texts of ``versions`` that ``ledger`` has not seen under ``rules``.
 
     ``versions`` has ``doc_id`` and ``text``, one row per path and version, in any
     number: repeated ids, repeated rows, NULL ids and NULL texts (scanned as empty)
     are all allowed.  ``ledger`` has one row per text and scan: ``blob`` (SHA-256),
-    the labels of the ``rules`` tried, and the ``spans`` found.
+    the labels of the ``rules`` tried, and the ``spans`` found.  A span counts as long as its rule's version is current.
 
     Returns the findings (``doc_id``, ``blob``, ``spans``; one row per version, the
-    spans empty for clean texts) and the ledger with the new scans added.
+    spans empty for clean texts) and the new scans, in the form of the ledger.
     """
     texts = versions.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     paths = settle(texts.select("doc_id", F.sha2("text", 256).alias("blob")), "secret-paths")
@@ -70,14 +87,14 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
     scanned = settle(unseen.join(spans, "blob", "left").select(
         "blob", F.col("todo").alias("rules"), F.coalesce("spans", none).alias("spans")), "secret-ledger")
     known = scanned if ledger is None else ledger.select("blob", "rules", "spans").unionByName(scanned)
-    current = {r.label: r.kind for r in rules}
+    current = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.label)])
     hits = (known.where(F.size("spans") > 0)
             .select("blob", "rules", F.explode("spans").alias("span"))
-            .where(F.arrays_overlap("rules", F.array(*[F.lit(x) for x in current])))
+            .where(F.array_contains("rules", F.try_element_at(current, F.col("span.kind"))))
             .groupBy("blob").agg(F.collect_set("span").alias("spans")))
     findings = paths.join(hits, "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", none).alias("spans"))
-    return findings, known
+    return findings, scanned
 
 
 def redact_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
