@@ -469,3 +469,19 @@ def hand_success_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def likely_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.likely_same_person(_t(spark, data_dir))
+
+
+def aging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.aging_curve(_t(spark, data_dir))
+
+
+def delivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.delivery_differences(spark.read.parquet(f"{data_dir.rstrip('/')}/season_deliveries.parquet"))
+
+
+def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the profiles in order of ``playerid``, so that a lookup reads one part of one file, and returns them."""
+    out = f"{new_run_dir(spark, 'profiles')}/rows"
+    rows = records.player_profiles(_t(spark, data_dir))
+    rows.repartitionByRange("playerid").sortWithinPartitions("playerid").write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)

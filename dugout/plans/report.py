@@ -108,6 +108,7 @@ ANALYSES: dict[str, Callable[[TableSet], DataFrame]] = {
     "winning_streaks": standings.winning_streaks,
     "scoring_eras": decades.scoring_eras,
     "career_survival": careers.career_survival,
+    "aging_curve": careers.aging_curve,
     "similar_careers": careers.similar_careers,
     "teammate_distance": graph.teammate_distance,
     "likely_same_person": people.likely_same_person,

@@ -90,7 +90,7 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "homegames": ("year", "team", "park"),
     "collegeplaying": ("playerid", "schoolid"),
     "awards": ("playerid", "awardid", "yearid"),
-    "managers": ("playerid", "yearid", "teamid"),
+    "managers": ("yearid", "teamid", "playerid"),
     "halloffame": ("playerid", "yearid"),
 }
 
