@@ -9,7 +9,7 @@ the text gets the highest score.  Training and scoring run in numpy.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,9 +20,11 @@ from dugout.session import ship_package
 
 WINDOW = 24
 HIDDEN, WIDTH, TRIPLES = 8, 8, 1 << 13
-#: Most training documents per label, and the longest text among them.
+#: Most training documents per label, and the most characters of a text among them.
 SAMPLE, SAMPLE_CHARS = 2000, 20_000
 CACHED_WORDS = 400_000
+#: Windows that are scored together.
+BLOCK = 4096
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -102,6 +104,45 @@ class Network:
             keep.append((states, weights, pooled))
         return pooled @ self.p["out"] + self.p["bias"]
 
+    def window_logits(self, gates: list[np.ndarray], row: np.ndarray) -> np.ndarray:
+        """Logit of the window from every place of a row of word numbers on.
+
+        Gives what :meth:`forward` gives.  Neighbouring windows read the same inputs one place apart, so inputs are
+        laid out once; the state of a step is reduced to its share in the attention and in the logit at once.
+        """
+        out = np.empty(max(0, len(row) - WINDOW + 1), np.float32)
+        for at in range(0, len(out), BLOCK):
+            n = min(BLOCK, len(out) - at)
+            words = row[at:at + n + WINDOW - 1]
+            seen = np.zeros((WINDOW, 2, n), np.float32)
+            for side, (way, mine) in enumerate(zip("fb", gates)):
+                # Halved, as sigmoid(x) is (1 + tanh(x / 2)) / 2; that of the reset gate halves its product instead.
+                x = np.ascontiguousarray(mine.take(words, axis=0, mode="wrap").T)
+                x[:2 * HIDDEN] *= 0.5
+                own, half = self.p[f"own_{way}"].T * np.float32(0.5), slice(side * HIDDEN, (side + 1) * HIDDEN)
+                shares = np.stack([self.p["look"][half], self.p["out"][half]])
+                h, mixed = np.zeros((HIDDEN, n), np.float32), np.empty((3 * HIDDEN, n), np.float32)
+                zr, new = mixed[:2 * HIDDEN], mixed[2 * HIDDEN:]
+                for t in range(WINDOW) if way == "f" else range(WINDOW - 1, -1, -1):
+                    np.matmul(own, h, out=mixed)
+                    zr += x[:2 * HIDDEN, t:t + n]
+                    np.tanh(zr, out=zr)
+                    zr += 1
+                    new *= zr[HIDDEN:]
+                    new += x[2 * HIDDEN:, t:t + n]
+                    np.tanh(new, out=new)
+                    h -= new
+                    h *= zr[:HIDDEN]
+                    h *= 0.5
+                    h += new
+                    seen[t] += shares @ h
+            looks = seen[:, 0]
+            if words.min() < 0:
+                looks = np.where(np.lib.stride_tricks.sliding_window_view(words, n) >= 0, looks, -1e9)
+            weights = np.exp(looks - looks.max(axis=0))
+            out[at:at + n] = (weights * seen[:, 1]).sum(axis=0) / weights.sum(axis=0) + self.p["bias"]
+        return out
+
     def gradients(self, vectors: np.ndarray, parts: tuple, windows: np.ndarray, labels: np.ndarray) -> dict:
         """Gradients of the mean logistic loss."""
         keep: list = []
@@ -152,17 +193,17 @@ def cut_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
     return row, np.arange(len(owner)) + (WINDOW - 1) * owner, owner
 
 
-def _by_window(score: Callable[[np.ndarray], np.ndarray], row: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.concatenate([score(row[starts[i:i + 4096, None] + np.arange(WINDOW)])
-                           for i in range(0, len(starts), 4096)])
-
-
 def train(texts: list[str], labels: list[int], rounds: int = 2, epochs: int = 4, seed: int = 7) -> Network:
     """Fit the network on labelled texts.
 
     A label tells about a text, not a window.  The first round takes the windows whose words
     lean most to the text's label; later rounds take those that the network itself scores highest.
+    Without any text, the network gives every text the same score.
     """
+    if not texts:
+        net = Network([], seed)
+        net.p["out"][:] = 0
+        return net
     rng = np.random.default_rng(seed)
     split = [[_clean(w) for w in t.split()] for t in texts]
     found = [Counter(w for s, y in zip(split, labels) if y == side for w in set(s)) for side in (0, 1)]
@@ -179,9 +220,10 @@ def train(texts: list[str], labels: list[int], rounds: int = 2, epochs: int = 4,
     for nth in range(rounds):
         if nth:
             gates = net.inputs(net.embed(words)[0])
-            scores = _by_window(lambda w: net.forward(gates, w), row, starts)
+            scores = net.window_logits(gates, row)[starts]
         else:
-            scores = _by_window(lambda w: lean[w].max(axis=1), row, starts)
+            scores = np.concatenate([lean[row[starts[i:i + 4096, None] + np.arange(WINDOW)]].max(axis=1)
+                                     for i in range(0, len(starts), 4096)])
         order = np.lexsort((-scores, owner))
         top = order[np.r_[True, owner[order][1:] != owner[order][:-1]]]
         calm = rng.permutation(np.flatnonzero(truth == 0))[:2 * len(texts)]
@@ -229,7 +271,7 @@ class Scorer:
             self._learn(list(new))
         row, starts, owner = cut_windows([np.fromiter(map(self.rows.__getitem__, s), np.int64, len(s)) for s in split])
         first = np.searchsorted(owner, np.arange(len(texts)))
-        logits = _by_window(lambda w: self.net.forward(self.gates, w), row, starts)
+        logits = self.net.window_logits(self.gates, row)[starts]
         return _sigmoid(np.maximum.reduceat(logits.astype(np.float64), first))
 
 
@@ -251,16 +293,18 @@ def score_texts(documents: DataFrame, net: Network) -> DataFrame:
     return texts.mapInPandas(score, "doc_id long, score double")
 
 
-def fit(documents: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> Network:
+def fit(documents: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE,
+        longest: int = SAMPLE_CHARS) -> Network:
     """Train on up to ``sample`` documents of each label among the ``usable`` ones.
 
-    Rows without a label, an id or a text are left out.
+    The sample is held on the driver, so texts of more than ``longest`` characters in it are not learnt from; they
+    are scored like all others.  Rows without a label, an id or a text are left out.
     """
     marked = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     drawn = [marked.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
              for side in (0, 1)]
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most twice the sample
     rows = (documents.select("doc_id", "text").join(chosen, "doc_id")
-            .where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text", "toxic").collect())
+            .where(F.length("text") <= longest).select("doc_id", "text", "toxic").collect())
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
